@@ -25,7 +25,7 @@ def parse_chinese_date(c: Column | str) -> Column:
     m = F.regexp_extract(t, CHINESE_DATE_PATTERN, 2)
     d = F.regexp_extract(t, CHINESE_DATE_PATTERN, 3)
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(t.rlike(CHINESE_DATE_PATTERN), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(CHINESE_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def crawl_time(c: Column | str) -> Column:
