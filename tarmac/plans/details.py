@@ -78,14 +78,16 @@ def drop_unfinished(spark: SparkSession, root: str) -> DataFrame:
     return X.drop_unfinished(read_table(spark, root, "flight_details"))
 
 
-def merge_details(store: TableStore, run_date=None, carriers=CARRIERS) -> DataFrame:
+def merge_details(
+    store: TableStore, run_date=None, carriers=CARRIERS, polls: DataFrame | None = None
+) -> DataFrame:
     """Extract details of due links without stored details and merge them by link.
 
     Stored links are removed from the work list before any page is parsed;
     pages of the remaining links are parsed once, rejects (pages not ready)
     are written aside, and each new flight takes its earliest ready page.
     """
-    polls = store.read("poll_rows")
+    polls = store.read("poll_rows") if polls is None else polls
     stored = store.read("flight_details")
     day = days_after_last_dt(polls, 2) if run_date is None else as_date(run_date)
     due = keep_first(
