@@ -8,6 +8,7 @@ import html as _html
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.hours import CLOSED, OPEN_24H, day_spec, range_pieces
 from tarmac.operators.dedup import any_row_per_key
@@ -25,7 +26,7 @@ RESPONSE_SCHEMA = (
 MISSING_PLACE_IDS = ("", "nan")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_html(s: pd.Series) -> pd.Series:
     """Decode HTML entities (Arrow-batched; used only for address fallbacks)."""
     return s.map(lambda v: None if v is None else _html.unescape(v))
