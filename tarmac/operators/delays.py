@@ -22,9 +22,35 @@ def _pair_delay(estimate: str, actual: str):
     return F.when(e.isNotNull() & a.isNotNull(), wrapped_delay(e, a))
 
 
-def flight_delays(details: DataFrame, threshold_min: int = DEFAULT_THRESHOLD_MIN) -> DataFrame:
-    """One row per link: departure and arrival delay in minutes and the late flag."""
-    one = any_row_per_key(details, ["link"])
+# The detail columns a delay needs; the rest of a detail row is never read.
+DELAY_INPUT_COLUMNS = [
+    "link",
+    "corp",
+    "flight_no",
+    "departure_airport_code",
+    "arrival_airport_code",
+    "leave_gate_estimate",
+    "leave_gate_actual",
+    "departure_time_estimate",
+    "departure_time_actual",
+    "landing_time_estimate",
+    "landing_time_actual",
+    "arrive_gate_estimate",
+    "arrive_gate_actual",
+]
+
+
+def flight_delays(
+    details: DataFrame, threshold_min: int = DEFAULT_THRESHOLD_MIN, one_row_per_link: bool = False
+) -> DataFrame:
+    """One row per link: departure and arrival delay in minutes and the late flag.
+
+    The row of a link with several detail rows is chosen among the projected
+    delay columns, so the scan reads only those. ``one_row_per_link`` skips
+    the choice when the input already has one row per link.
+    """
+    cols = details.select(*DELAY_INPUT_COLUMNS)
+    one = cols if one_row_per_link else any_row_per_key(cols, ["link"])
     dep = F.coalesce(
         _pair_delay("leave_gate_estimate", "leave_gate_actual"),
         _pair_delay("departure_time_estimate", "departure_time_actual"),

@@ -53,9 +53,11 @@ def sighted_flight_delays(
     """Delays of the sighted flights that have finished details, with the
     carrier taken from the flight's first sighting."""
     first = keep_first(polls.filter(F.col("link").isNotNull()), ["link"], sighting_order(carriers))
-    done = any_row_per_key(drop_unfinished(details), ["link"])
-    joined = done.drop("corp").join(first.select("link", "corp"), "link")
-    return D.flight_delays(joined, threshold_min)
+    # The detail's own carrier is replaced by the sighting's, so it takes no part in the row choice.
+    needed = [c for c in D.DELAY_INPUT_COLUMNS if c != "corp"]
+    done = any_row_per_key(drop_unfinished(details).select(*needed), ["link"])
+    joined = done.join(first.select("link", "corp"), "link")
+    return D.flight_delays(joined, threshold_min, one_row_per_link=True)
 
 
 def carrier_delay_report(spark: SparkSession, root: str, threshold_min: int = D.DEFAULT_THRESHOLD_MIN) -> DataFrame:

@@ -84,7 +84,7 @@ def run_daily(store: TableStore, run_date=None) -> DataFrame:
         spark, slices_path, store.read("poll_rows"), store.read("listing_pages"), store
     )
     counts.append(("slices", slices))
-    flights = master_jobs.build_flights_master(store, F.date_sub(day, 1), polls=slices)
+    flights = master_jobs.build_flights_master(store, None, polls=slices)
     counts.append(("flights", flights))
     counts.append(("airports", master_jobs.build_airport_dim(store, slices)))
     counts.append(("routes", master_jobs.build_route_dim(store, slices)))

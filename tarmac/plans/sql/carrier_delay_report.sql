@@ -5,7 +5,7 @@ WITH firsts AS (
   ) AS t WHERE rn = 1
 ), finished AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY link ORDER BY flight_no NULLS FIRST, flight_type NULLS FIRST, flight_company NULLS FIRST, fly_distance NULLS FIRST, departure_airport_code NULLS FIRST, departure_city NULLS FIRST, arrival_airport_code NULLS FIRST, arrival_city NULLS FIRST, departure_date NULLS FIRST, leave_gate_estimate NULLS FIRST, leave_gate_actual NULLS FIRST, departure_time_estimate NULLS FIRST, departure_time_actual NULLS FIRST, departure_timezone NULLS FIRST, arrival_date NULLS FIRST, landing_time_estimate NULLS FIRST, landing_time_actual NULLS FIRST, arrive_gate_estimate NULLS FIRST, arrive_gate_actual NULLS FIRST, arrive_timezone NULLS FIRST, dt NULLS FIRST, corp NULLS FIRST) AS rn FROM (SELECT * FROM flight_details WHERE landing_time_actual IS NOT NULL AND arrival_date IS NOT NULL)
+    SELECT *, row_number() OVER (PARTITION BY link ORDER BY flight_no NULLS FIRST, departure_airport_code NULLS FIRST, arrival_airport_code NULLS FIRST, leave_gate_estimate NULLS FIRST, leave_gate_actual NULLS FIRST, departure_time_estimate NULLS FIRST, departure_time_actual NULLS FIRST, landing_time_estimate NULLS FIRST, landing_time_actual NULLS FIRST, arrive_gate_estimate NULLS FIRST, arrive_gate_actual NULLS FIRST) AS rn FROM (SELECT * FROM flight_details WHERE landing_time_actual IS NOT NULL AND arrival_date IS NOT NULL)
   ) AS t WHERE rn = 1
 ), joined AS (
   SELECT f.* EXCLUDE (corp, rn), s.corp FROM finished f JOIN firsts s USING (link)
