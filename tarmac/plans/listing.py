@@ -78,7 +78,8 @@ def publish_last_run_per_day(snapshots: DataFrame, path: str) -> None:
     last = with_day.groupBy("dt").agg(F.max("run_hour").alias("__last"))
     latest = with_day.join(last, "dt").filter(F.col("run_hour") == F.col("__last")).drop("__last")
     (
-        latest.write.mode("overwrite")
+        latest.hint("rebalance", "dt")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
         .parquet(path)

@@ -56,7 +56,8 @@ def partition_publish(df: DataFrame, path: str, partition_by=("dt",)) -> None:
     """Write ``df`` under ``<path>/<col>=<value>/`` folders, replacing only the
     partitions present in ``df``; works on any Hadoop file system URI."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -35,7 +35,13 @@ def read_slices(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_slices(df: DataFrame, path: str) -> None:
-    df.select(*STORED_SLICE_COLUMNS).write.mode("append").partitionBy(*SLICE_PARTITIONS).parquet(path)
+    (
+        df.select(*STORED_SLICE_COLUMNS)
+        .hint("rebalance", *SLICE_PARTITIONS)
+        .write.mode("append")
+        .partitionBy(*SLICE_PARTITIONS)
+        .parquet(path)
+    )
 
 
 def rewrite_slices(spark: SparkSession, merged: DataFrame, changed: DataFrame, path: str, staging_root: str) -> None:
@@ -53,6 +59,7 @@ def rewrite_slices(spark: SparkSession, merged: DataFrame, changed: DataFrame, p
     try:
         (
             spark.read.parquet(staging)
+            .hint("rebalance", *SLICE_PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SLICE_PARTITIONS)

@@ -53,8 +53,11 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current snapshot of ``name`` and return it read back."""
         snap = f"{self.root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Rebalance on the partition columns: few files per partition, while
+            # AQE still splits an oversized partition over several tasks.
+            writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+        else:
+            writer = df.write.mode("errorifexists")
         writer.parquet(snap)
         return self.spark.read.parquet(snap)
