@@ -51,8 +51,12 @@ def rewrite_slices(spark: SparkSession, merged: DataFrame, changed: DataFrame, p
     ``merged`` may have been computed from the slices being replaced, so the
     new slices are first written in full to a staging folder and then
     published with dynamic partition overwrite, which swaps only the
-    partitions present in the write.
+    partitions present in the write. A first write goes straight to ``path``.
     """
+    if not path_exists(spark, path):
+        # Nothing to replace and nothing being read from the target: write directly.
+        append_slices(merged, path)
+        return
     rows = merged.join(changed.select(*SLICE_PARTITIONS).distinct(), SLICE_PARTITIONS, "left_semi")
     staging = f"{staging_root.rstrip('/')}/_staging-slices-{uuid.uuid4().hex}"
     rows.select(*STORED_SLICE_COLUMNS).write.mode("errorifexists").parquet(staging)
