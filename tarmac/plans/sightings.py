@@ -50,8 +50,12 @@ def mark_synced(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stack_endpoints(spark: SparkSession, root: str) -> DataFrame:
-    """Departure and arrival of every distinct sighting as one airport column set."""
-    polls = _polls(spark, root).dropDuplicates()
+    """Departure and arrival of every distinct sighting as one airport column set.
+
+    Rows that share a crawl position are whole-row copies, so deduplicating on
+    that key drops exactly the copies.
+    """
+    polls = _polls(spark, root).dropDuplicates(["corp", "query_date", "page_offset", "row_pos"])
     return M.stack_endpoints(polls, keep=["corp", "query_date", "page_offset", "row_pos"])
 
 
