@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import details as details_jobs
 from tarmac.plans import master as master_jobs
-from tarmac.plans import pipeline
+from tarmac.plans import runs
 from tarmac.schemas import DETAIL_COLUMNS
 from tarmac.sources.store import TableStore
 from tests.conftest import data_dir
@@ -18,9 +18,9 @@ def _bag(df):
 
 def test_daily_run_rerun_changes_nothing(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="daily-"), base=data_dir("odd"))
-    first = {r.table_name: r.rows for r in pipeline.run_daily(store).collect()}
+    first = {r.table_name: r.rows for r in runs.run_daily(store).collect()}
     snap = {n: _bag(store.read(n)) for n in ["stored_flights", "stored_airports", "stored_routes", "flight_details", "flight_details_utc"]}
-    second = {r.table_name: r.rows for r in pipeline.run_daily(store).collect()}
+    second = {r.table_name: r.rows for r in runs.run_daily(store).collect()}
     assert first == second
     assert set(first) == {"slices", "flights", "airports", "routes", "details", "details_utc", "carrier_report"}
     for n, rows in snap.items():
