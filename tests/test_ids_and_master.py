@@ -2,12 +2,18 @@
 
 import datetime as dt
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.ids import format_id, id_number
 from tarmac.operators import master as M
 from tarmac.operators.numbering import number_rows
+from tarmac.plans import master as master_jobs
+from tarmac.plans import oracles
 from tarmac.schemas import FLIGHT_MASTER_COLUMNS, POLL_ROW_SCHEMA
+from tests.compare import bag
+from tests.conftest import data_dir
 
 
 def test_number_rows_is_consecutive_in_order(spark):
@@ -119,3 +125,21 @@ def test_route_dim_is_directed(spark):
                                    "arrival_airport string, arrival_airport_code_1 string, arrival_airport_code_2 string, ARL_id string")
     out = sorted((r.departure_airport, r.ARL_id) for r in M.route_dim(stored, polls).collect())
     assert out == [("A", "ARL001"), ("B", "ARL002")]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_replay_equals_the_daily_statement_run_per_day(spark, scale):
+    """Run the flights-master SQL statement once per day in DuckDB, feeding each
+    day's master into the next, and compare with the one-pass replay."""
+    folder = data_dir(scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE all_polls AS SELECT * FROM read_parquet('{folder}/poll_rows.parquet')")
+    con.execute(f"CREATE TABLE stored_flights AS SELECT * FROM read_parquet('{folder}/stored_flights.parquet')")
+    statement = oracles.oracle_queries()["flights_master"]
+    for (day,) in con.execute("SELECT DISTINCT dt FROM all_polls ORDER BY dt").fetchall():
+        con.execute(f"CREATE OR REPLACE VIEW poll_rows AS SELECT * FROM all_polls WHERE dt = DATE '{day}'")
+        con.execute(f"CREATE OR REPLACE TABLE next_master AS {statement}")
+        con.execute("CREATE OR REPLACE TABLE stored_flights AS SELECT * FROM next_master")
+    expected = bag(con.execute(f"SELECT {', '.join(FLIGHT_MASTER_COLUMNS)} FROM stored_flights").fetchall())
+    got = bag(tuple(r) for r in master_jobs.master_daily_replay(spark, folder).collect())
+    assert got == expected
