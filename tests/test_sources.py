@@ -101,6 +101,8 @@ def test_jdbc_scan_ranges_and_replace_from_itself(spark):
     assert whole.count() == split.count() == flights.count()
     assert whole.exceptAll(split).count() == 0
     assert dict(whole.dtypes)["query_date"] == "timestamp_ntz"
+    auto = J.jdbc_scan_parallel(spark, url, "master", "query_date", 3, props)
+    assert auto.rdd.getNumPartitions() == 3 and auto.exceptAll(whole).count() == 0 and auto.count() == whole.count()
     # Replace the table with rows computed from it.
     newer = whole.filter(F.col("corp") == "EVA").withColumn("flight_no", F.concat("flight_no", F.lit("x")))
     J.jdbc_replace(spark, newer, url, "master", tempfile.mkdtemp(prefix="stage-"), props)
