@@ -1,0 +1,52 @@
+"""Column-level table operators with the checks the jobs rely on.
+
+Spark's own ``drop`` silently ignores unknown names and ``select`` errors
+only at analysis time; these operators check names up front and raise
+``ValueError`` with the offending names.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _unknown(df: DataFrame, names: Sequence[str]) -> list[str]:
+    have = set(df.columns)
+    return [n for n in names if n not in have]
+
+
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Project and reorder to ``columns`` (a subset is allowed); names are
+    case-sensitive and unknown names raise."""
+    missing = _unknown(df, columns)
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    return df.select(*[F.col(f"`{c}`") for c in columns])
+
+
+def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename every column by position; the number of names must match."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    return df.toDF(*names)
+
+
+def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop ``columns``; unknown names raise instead of being ignored."""
+    missing = _unknown(df, columns)
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    return df.drop(*columns)
+
+
+def tag_rows(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Add (or replace) constant columns, e.g. the carrier of a slice or a blank ID."""
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows, computed with partial aggregation."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -1,0 +1,45 @@
+"""Column operators check names and keep values."""
+
+import pytest
+
+from tarmac.operators import columns as C
+from tarmac.operators.dedup import union_by_name
+
+
+def _df(spark):
+    return spark.createDataFrame([(1, "a", None), (2, "b", "x")], "id int, name string, Phone string")
+
+
+def test_select_reorders_and_rejects_unknown(spark):
+    df = _df(spark)
+    assert C.select_columns(df, ["name", "id"]).columns == ["name", "id"]
+    with pytest.raises(ValueError):
+        C.select_columns(df, ["phone"])  # names are case-sensitive
+
+
+def test_rename_by_position(spark):
+    df = _df(spark)
+    assert C.rename_columns(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        C.rename_columns(df, ["a", "b"])
+
+
+def test_drop_rejects_unknown(spark):
+    df = _df(spark)
+    assert C.drop_columns(df, ["Phone"]).columns == ["id", "name"]
+    with pytest.raises(ValueError):
+        C.drop_columns(df, ["nope"])
+
+
+def test_tag_rows_and_count(spark):
+    df = C.tag_rows(_df(spark), {"corp": "EVA", "flight_id": ""})
+    assert {r.corp for r in df.collect()} == {"EVA"}
+    assert C.row_count(df).first().rows == 2
+
+
+def test_union_by_name_fills_missing_and_ranks(spark):
+    a = spark.createDataFrame([(1, "a")], "id int, name string")
+    b = spark.createDataFrame([("z", 9)], "extra string, id int")
+    u = union_by_name(a, b, rank_column="src")
+    rows = sorted((r.id, r.name, r.extra, r.src) for r in u.collect())
+    assert rows == [(1, "a", None, 0), (9, None, "z", 1)]
