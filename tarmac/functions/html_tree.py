@@ -107,6 +107,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str | None) -> Element:
+    """Parse a page into an element tree; an empty or null page gives an empty document."""
     b = _TreeBuilder()
     if html:
         b.feed(html)
@@ -115,4 +116,5 @@ def parse_html(html: str | None) -> Element:
 
 
 def text_of(node: Element | None) -> str | None:
+    """Descendant text of an element, or None for a missing element."""
     return None if node is None else node.text()

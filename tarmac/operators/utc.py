@@ -24,6 +24,7 @@ MAX_BROADCAST_ZONES = 100_000
 
 
 def numeric_zone_offset(zone: Column) -> Column:
+    """Minutes east of UTC of a numeric zone such as '+07' or '-0930', else null."""
     sign = F.when(F.regexp_extract(zone, NUMERIC_ZONE, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hh = F.regexp_extract(zone, NUMERIC_ZONE, 2).cast("int")
     mm = F.coalesce(F.nullif(F.regexp_extract(zone, NUMERIC_ZONE, 3), F.lit("")).cast("int"), F.lit(0))

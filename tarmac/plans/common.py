@@ -21,6 +21,7 @@ def days_after_last_dt(polls: DataFrame, days: int) -> Column:
 
 
 def as_date(value) -> Column:
+    """A date column from a column or a 'yyyy-MM-dd' value."""
     if isinstance(value, Column):
         return value
     return F.lit(value).cast("date")

@@ -22,14 +22,17 @@ def flight_delays(spark: SparkSession, root: str, threshold_min: int = D.DEFAULT
 
 
 def delay_rate_by_carrier(spark: SparkSession, root: str) -> DataFrame:
+    """Share of stored flights arriving at least 15 minutes late, per carrier and overall."""
     return D.delay_rate_by_carrier(_delays(spark, root))
 
 
 def delay_rate_by_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arrival share per carrier and flight number, ranked worst first within the carrier."""
     return D.delay_rate_by_flight(_delays(spark, root))
 
 
 def delay_rate_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arrival share per directed route and carrier, beside the route's all-carrier share."""
     return D.delay_rate_by_route(_delays(spark, root))
 
 

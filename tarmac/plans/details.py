@@ -54,15 +54,18 @@ def detail_pages_ready(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detail_gate_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each stored detail page mentions a gate, which decides its time-block layout."""
     return _parsed(spark, root).select("link", "fetched_at", "gate_exist")
 
 
 def detail_summary_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Identity, aircraft, company, distance, airports, cities and dates of each ready page."""
     ready = _parsed(spark, root).filter(F.col("ready"))
     return ready.withColumns(X.summary_columns()).select("link", "fetched_at", *SUMMARY_COLUMNS)
 
 
 def detail_times_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated and actual local clock times and take-off and landing zones of each ready page."""
     ready = _parsed(spark, root).filter(F.col("ready"))
     return X.detail_times(ready).select("link", "fetched_at", *TIME_OUTPUT_COLUMNS)
 
@@ -75,6 +78,7 @@ def split_time_zone(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_unfinished(spark: SparkSession, root: str) -> DataFrame:
+    """Stored detail rows of flights that have landed and have an arrival date."""
     return X.drop_unfinished(read_table(spark, root, "flight_details"))
 
 
@@ -108,5 +112,6 @@ def merge_details(
 
 
 def details_merge(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Merge the details of due, not yet stored flights into the stored details."""
     return merge_details(output_store(spark, root, "details_merge"), run_date).select(*DETAIL_COLUMNS)
 

@@ -35,6 +35,7 @@ def extract_sightings(store: TableStore, pages: DataFrame, base_url: str = DEFAU
 
 
 def listing_rows_extract(spark: SparkSession, root: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Sightings of the valid stored listing pages; rows without a link are written to rejects."""
     store = output_store(spark, root, "listing_rows")
     return extract_sightings(store, store.read("listing_pages"), base_url)
 
@@ -137,6 +138,7 @@ def ingest_polls_stream(spark: SparkSession, root: str) -> str:
 
 
 def listing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The daily slices after folding the stored polls in with the streaming ingest."""
     slices = ingest_polls_stream(spark, root)
     return read_slices(spark, slices).select(*SLICE_COLUMNS)
 

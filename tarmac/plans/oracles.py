@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def oracle_queries() -> dict[str, str]:
+    """The DuckDB statements, keyed by the name of the job they describe."""
     folder = resources.files("tarmac.plans").joinpath("sql")
     out = {}
     for f in sorted(folder.iterdir(), key=lambda p: p.name):

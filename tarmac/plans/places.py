@@ -16,6 +16,7 @@ def _responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def place_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Stored place lookup responses flattened to twelve typed columns."""
     return P.place_flatten(_responses(spark, root))
 
 
@@ -25,15 +26,18 @@ def records_to_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def place_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each lookup request with the details of its place, or its own name when there are none."""
     return P.place_enrich(read_table(spark, root, "place_requests"), P.place_flatten(_responses(spark, root)))
 
 
 def range_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours covered by each distinct opening-time range of the stored weekday texts."""
     texts = P.range_texts(P.place_flatten(_responses(spark, root)))
     return texts.select("range_text", H.range_hours("range_text").alias("hours"))
 
 
 def weekly_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly opening hours of each stored place with weekday texts."""
     places = P.place_flatten(_responses(spark, root)).filter(F.col("opening_hours").isNotNull())
     return places.select("place_id", H.weekly_hours("opening_hours").alias("weekly_hours"))
 

@@ -29,14 +29,17 @@ def dedup_keep_first(spark: SparkSession, root: str, carriers=CARRIERS) -> DataF
 
 
 def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings with no null in a business column."""
     return M.drop_incomplete(_polls(spark, root))
 
 
 def filter_due(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Unsynced sightings at least 48 hours old at ``as_of``, ready for detail fetching."""
     return S.filter_due(_polls(spark, root), F.lit(as_of).cast("timestamp_ntz"))
 
 
 def pending_links(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Due links without stored details: the work list of the detail fetch."""
     return S.pending_links(
         _polls(spark, root), read_table(spark, root, "flight_details"), F.lit(as_of).cast("timestamp_ntz")
     )
@@ -60,6 +63,7 @@ def stack_endpoints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_airport_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct listed airport name with its Int'l/Intl markers and outer spaces removed."""
     polls = _polls(spark, root)
     names = polls.select(F.explode(F.array("departure_airport", "arrival_airport")).alias("raw_name"))
     return (
@@ -70,6 +74,7 @@ def clean_airport_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct sighted link numbered FLT_001... in crawl order."""
     return M.assign_ids(_polls(spark, root))
 
 

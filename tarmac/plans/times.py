@@ -18,6 +18,7 @@ def _details(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_chinese_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct Chinese date text of the details parsed to a date."""
     d = _details(spark, root)
     texts = d.select(F.explode(F.array("departure_date", "arrival_date")).alias("date_text"))
     return (
@@ -87,4 +88,5 @@ def convert_details(store: TableStore) -> DataFrame:
 
 
 def flights_utc(spark: SparkSession, root: str) -> DataFrame:
+    """Finished flights with UTC take-off and landing times, merged into the stored UTC table."""
     return convert_details(output_store(spark, root, "flights_utc"))

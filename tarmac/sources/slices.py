@@ -35,6 +35,7 @@ def read_slices(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_slices(df: DataFrame, path: str) -> None:
+    """Append rows to the slices, partitioned by day and carrier."""
     (
         df.select(*STORED_SLICE_COLUMNS)
         .hint("rebalance", *SLICE_PARTITIONS)

@@ -21,6 +21,7 @@ from tarmac.sources.slices import STORED_SLICE_COLUMNS, append_slices, read_slic
 
 
 def merge_batch_into_slices(spark: SparkSession, batch: DataFrame, slices_path: str) -> None:
+    """Append a batch's first row per slice key, unless the slices already hold that key."""
     new = first_per_slice_key(batch.select(*STORED_SLICE_COLUMNS))
     stored = read_slices(spark, slices_path)
     if stored is not None:
