@@ -41,15 +41,20 @@ DELAY_INPUT_COLUMNS = [
 
 
 def flight_delays(
-    details: DataFrame, threshold_min: int = DEFAULT_THRESHOLD_MIN, one_row_per_link: bool = False
+    details: DataFrame,
+    threshold_min: int = DEFAULT_THRESHOLD_MIN,
+    one_row_per_link: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per link: departure and arrival delay in minutes and the late flag.
 
     The row of a link with several detail rows is chosen among the projected
-    delay columns, so the scan reads only those. ``one_row_per_link`` skips
-    the choice when the input already has one row per link.
+    delay columns (then ``keep``), so the scan reads only those.
+    ``one_row_per_link`` skips the choice when the input already has one row
+    per link; ``keep`` carries further detail columns into the result.
     """
-    cols = details.select(*DELAY_INPUT_COLUMNS)
+    extra = [c for c in keep if c not in DELAY_INPUT_COLUMNS]
+    cols = details.select(*DELAY_INPUT_COLUMNS, *extra)
     one = cols if one_row_per_link else any_row_per_key(cols, ["link"])
     dep = F.coalesce(
         _pair_delay("leave_gate_estimate", "leave_gate_actual"),
@@ -67,6 +72,7 @@ def flight_delays(
         "arrival_airport_code",
         dep.alias("departure_delay_min"),
         arr.alias("arrival_delay_min"),
+        *[F.col(c) for c in keep],
     ).withColumn(
         "delayed",
         F.when(
@@ -195,3 +201,34 @@ def delay_risk_top_k(
         .filter(F.col("rank") <= F.lit(k))
         .select(*by, "rank", *[c for c in candidate if c not in by], "flights", "delay_rate")
     )
+
+
+def delay_rate_by_departure_hour(delays: DataFrame) -> DataFrame:
+    """Late-arrival share per carrier and scheduled (estimated) local take-off
+    hour, 0-23; flights without a valid estimate clock are left out.
+
+    Needs ``departure_time_estimate`` carried through :func:`flight_delays`.
+    """
+    flights, late = _rate_aggs()
+    hour = (clock_minutes("departure_time_estimate") / F.lit(60)).cast("int")
+    return (
+        _counted(delays)
+        .withColumn("departure_hour", hour)
+        .filter(F.col("departure_hour").isNotNull())
+        .groupBy("corp", "departure_hour")
+        .agg(flights.alias("flights"), late.alias("delayed_flights"))
+        .withColumn("delay_rate", F.col("delayed_flights") / F.col("flights"))
+    )
+
+
+def delay_rate_by_week(delays: DataFrame) -> DataFrame:
+    """Late-arrival share per carrier and week (weeks start on Monday) of the
+    departure day ``dt`` carried through :func:`flight_delays`."""
+    flights, late = _rate_aggs()
+    return (
+        _counted(delays)
+        .withColumn("week_start", F.date_trunc("week", F.col("dt")).cast("date"))
+        .groupBy("corp", "week_start")
+        .agg(flights.alias("flights"), late.alias("delayed_flights"))
+        .withColumn("delay_rate", F.col("delayed_flights") / F.col("flights"))
+    )

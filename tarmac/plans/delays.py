@@ -68,3 +68,16 @@ def carrier_delay_report(spark: SparkSession, root: str, threshold_min: int = D.
     polls = read_table(spark, root, "poll_rows")
     details = read_table(spark, root, "flight_details")
     return D.delay_rate_by_carrier(sighted_flight_delays(polls, details, threshold_min))
+
+
+def delay_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arrival share per carrier by scheduled local take-off hour, to see
+    whether later departures run later."""
+    details = read_table(spark, root, "flight_details")
+    return D.delay_rate_by_departure_hour(D.flight_delays(details, keep=("departure_time_estimate",)))
+
+
+def carrier_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arrival share per carrier and departure week, to follow punctuality over time."""
+    details = read_table(spark, root, "flight_details")
+    return D.delay_rate_by_week(D.flight_delays(details, keep=("dt",)))
