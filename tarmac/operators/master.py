@@ -64,16 +64,19 @@ def assign_missing_ids(
     renumber: bool = False,
 ) -> DataFrame:
     """Keep non-blank IDs and give blank ones consecutive numbers from
-    ``start`` in ``order_by`` order. With ``renumber`` every row is numbered."""
-    if renumber:
-        todo, keep = rows, None
-    else:
-        todo = rows.filter(is_blank(id_col))
-        keep = rows.filter(~is_blank(id_col))
-    numbered = number_rows(todo, order_by, start=start, out="__num").withColumn(
-        id_col, format_id(prefix, F.col("__num"), width)
-    ).drop("__num")
-    return numbered if keep is None else keep.unionByName(numbered)
+    ``start`` in ``order_by`` order. With ``renumber`` every row is numbered.
+
+    All rows go through one numbering pass with the rows to number ordered
+    first, so the input is computed once (it is usually a deduplication of
+    the sightings) and the numbers of the blank rows are consecutive.
+    """
+    todo = F.lit(True) if renumber else is_blank(id_col)
+    first = F.when(todo, F.lit(0)).otherwise(F.lit(1)).asc()
+    numbered = number_rows(rows.withColumn("__todo", todo), [first, *order_by], start=start, out="__num")
+    return numbered.withColumn(
+        id_col,
+        F.when(F.col("__todo"), format_id(prefix, F.col("__num"), width)).otherwise(F.col(id_col)),
+    ).drop("__num", "__todo")
 
 
 def _stored_start(stored: DataFrame, id_col: str) -> Column:
