@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.dedup import keep_first
-from tarmac.schemas import CARRIERS, sighting_order
+from tarmac.schemas import CARRIERS, carrier_rank
 
 # Details are fetched once a flight has certainly landed: two whole days
 # (elapsed time, not calendar days) after it was sighted.
@@ -21,12 +20,23 @@ def filter_due(polls: DataFrame, as_of: Column) -> DataFrame:
 
 def pending_links(polls: DataFrame, details: DataFrame, as_of: Column, carriers=CARRIERS) -> DataFrame:
     """Due links with no stored detail row: one row per link with its first
-    due sighting's carrier, day and crawl time, and its number of due rows."""
+    due sighting's carrier, day and crawl time, and its number of due rows.
+
+    One aggregation per link yields both the count and the first sighting
+    (``min_by`` over the crawl order), with partial aggregation before the
+    shuffle, so a link seen in a third of all polls costs one row per task.
+    """
     due = filter_due(polls, as_of).filter(F.col("link").isNotNull())
     todo = due.join(details.select("link").distinct(), "link", "left_anti")
-    first = keep_first(todo, ["link"], sighting_order(carriers)).select("link", "corp", "dt", "query_date")
-    counts = todo.groupBy("link").agg(F.count(F.lit(1)).cast("bigint").alias("due_rows"))
-    return first.join(counts, "link").select("link", "corp", "dt", "query_date", "due_rows")
+    order = F.struct(
+        F.col("dt"), carrier_rank("corp", carriers), F.col("corp"), F.col("query_date"), F.col("page_offset"), F.col("row_pos")
+    )
+    first = F.min_by(F.struct("corp", "dt", "query_date"), order)
+    return (
+        todo.groupBy("link")
+        .agg(first.alias("f"), F.count(F.lit(1)).cast("bigint").alias("due_rows"))
+        .select("link", "f.corp", "f.dt", "f.query_date", "due_rows")
+    )
 
 
 def mark_synced(polls: DataFrame, details: DataFrame) -> DataFrame:
