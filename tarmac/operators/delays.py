@@ -221,14 +221,15 @@ def delay_rate_by_departure_hour(delays: DataFrame) -> DataFrame:
     )
 
 
-def delay_rate_by_week(delays: DataFrame) -> DataFrame:
-    """Late-arrival share per carrier and week (weeks start on Monday) of the
-    departure day ``dt`` carried through :func:`flight_delays`."""
+def delay_rate_by_week(delays: DataFrame, by: tuple[str, ...] = ("corp",)) -> DataFrame:
+    """Late-arrival share per ``by`` group (the carrier by default) and week
+    (weeks start on Monday) of the departure day ``dt`` carried through
+    :func:`flight_delays`."""
     flights, late = _rate_aggs()
     return (
         _counted(delays)
         .withColumn("week_start", F.date_trunc("week", F.col("dt")).cast("date"))
-        .groupBy("corp", "week_start")
+        .groupBy(*by, "week_start")
         .agg(flights.alias("flights"), late.alias("delayed_flights"))
         .withColumn("delay_rate", F.col("delayed_flights") / F.col("flights"))
     )

@@ -81,3 +81,9 @@ def carrier_delay_trend(spark: SparkSession, root: str) -> DataFrame:
     """Late-arrival share per carrier and departure week, to follow punctuality over time."""
     details = read_table(spark, root, "flight_details")
     return D.delay_rate_by_week(D.flight_delays(details, keep=("dt",)))
+
+
+def route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Late-arrival share per directed route and departure week, to see which routes are getting worse."""
+    details = read_table(spark, root, "flight_details")
+    return D.delay_rate_by_week(D.flight_delays(details, keep=("dt",)), by=tuple(D.ROUTE_KEYS))
