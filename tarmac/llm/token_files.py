@@ -45,9 +45,9 @@ def masked_crc(data: bytes) -> int:
 
 
 def framed(payload: bytes) -> bytes:
-    """One record."""
+    """One record, apart from the newline that the writer of lines adds."""
     head = _HEAD.pack(len(payload))
-    return b"".join((head, _CHECK.pack(masked_crc(head)), payload, _CHECK.pack(masked_crc(payload)), b"\n"))
+    return b"".join((head, _CHECK.pack(masked_crc(head)), payload, _CHECK.pack(masked_crc(payload))))
 
 
 def read_record(data: memoryview | bytes, at: int) -> tuple[bytes, int]:

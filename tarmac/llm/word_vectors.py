@@ -85,4 +85,4 @@ def pooled(texts: pa.Array, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarr
     for piece in pieces(texts, PIECE):
         bucket, text = tokens(piece)
         count = np.bincount(text, minlength=len(piece))
-        yield piece.first, (_summed(text, vectors[bucket], len(piece)) / np.maximum(count, 1)[:, None]).astype(np.float32), count
+        yield piece.first, (_summed(text, vectors[bucket], len(piece)) / np.maximum(count, 1)[:, None]).astype(np.float32), np.bincount(text[bucket != REPEATED], minlength=len(piece))
