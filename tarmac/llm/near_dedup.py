@@ -106,7 +106,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar(a: Column, b: Column) -> Column:
     """Whether 100 * intersection >= PERCENT * union holds for two sets."""
     both = F.size(F.array_intersect(a, b))
-    return 100 * both >= PERCENT * (F.size(a) + F.size(b) - both)
+    near_sizes = 100 * F.least(F.size(a), F.size(b)) >= PERCENT * F.greatest(F.size(a), F.size(b))
+    return near_sizes & (100 * both >= PERCENT * (F.size(a) + F.size(b) - both))
 
 
 def _alike(a: Column, b: Column) -> Column:
@@ -170,10 +171,16 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     main = open_.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
     outside = stored(open_.join(main, "bucket").where("component != main"), "outsiders")
 
-    others = outside.select("bucket", F.col("class_id").alias("b"), F.col("component").alias("of_b"))
-    outsiders = outside.join(others, "bucket").where("class_id < b and component != of_b").select(F.col("class_id").alias("a"), "b").distinct()
+    signed = outside.join(classes.select("class_id", "bands", "sketch"), "class_id")
+    others = signed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "bands", "sketch")))
+    once = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("bucket")  # pairs meet in many buckets; the lowest one compares them
+    outsiders = (
+        signed.join(others, "bucket")
+        .where((F.col("class_id") < F.col("class_id_b")) & (F.col("component") != F.col("component_b")) & once & _alike(F.col("sketch"), F.col("sketch_b")))
+        .select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"))
+    )
     lone = _against_components(outside.select("class_id", "main").distinct(), component, sets)
-    return links.unionByName(_confirmed(_by_sketch(outsiders, sketches), sets)).unionByName(lone)
+    return links.unionByName(_confirmed(outsiders, sets)).unionByName(lone)
 
 
 def _by_sketch(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -206,6 +213,6 @@ def _against_components(queries: DataFrame, component: DataFrame, sets: DataFram
         .groupBy("main", "block")
         .agg(F.collect_list(F.struct("class_id", "shingles")).alias("members"))
     )
-    asked = queries.join(sets, "class_id")
+    asked = queries.join(sizes, "main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(sets, "class_id")
     found = F.filter("members", lambda m: _similar(m["shingles"], F.col("shingles")))
-    return asked.join(blocks, "main").select(F.col("class_id").alias("a"), F.get(found, F.lit(0))["class_id"].alias("b")).where("b is not null")
+    return asked.join(blocks, ["main", "block"]).select(F.col("class_id").alias("a"), F.get(found, F.lit(0))["class_id"].alias("b")).where("b is not null")
