@@ -16,14 +16,15 @@ record can be read without its neighbours, for example in shuffled order.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,7 +36,7 @@ END_ID = 2
 RECORDS_PER_FILE = 20_000
 NO_ID = -(2**63)
 _HEAD, _CHECK, _LEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
-_CACHED_PARTS = 400_000
+_CACHED_PARTS = 1_000_000
 INDEX_COLUMNS = "file string, doc_id long, offset long, length long, start_in_file long, n_tokens long, ids_crc32 long"
 
 
@@ -81,13 +82,14 @@ class TextEncoder:
     while the cache holds it.
     """
 
-    cut = regex.compile(r" (?=[^\s\x1c-\x1f])")
+    cut = re.compile(r" (?=\S)")
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
+        self.kind = "H" if self.width == 2 else "I"
         self.cache: dict[str, bytes] = {}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
@@ -102,7 +104,7 @@ class TextEncoder:
             missing = {p for of_text in parts for p in of_text}
         new = list(missing)
         for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cache[part] = np.asarray(found.ids, f"<u{self.width}").tobytes()
+            self.cache[part] = array(self.kind, found.ids).tobytes()
         return [b"".join(map(self.cache.__getitem__, of_text)) for of_text in parts]
 
 
