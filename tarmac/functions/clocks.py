@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Two-digit 24-hour clock from 00:00 to 23:59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9])\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import collapse_spaces, strip
 
 # '<year>年 <month>月 <day>日' after cutting the weekday and collapsing spaces.
-CHINESE_DATE_PATTERN = r"^([0-9]{4})年 ([0-9]{1,2})月 ([0-9]{1,2})日$"
+CHINESE_DATE_PATTERN = r"^([0-9]{4})年 ([0-9]{1,2})月 ([0-9]{1,2})日\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -30,4 +30,13 @@ def parse_chinese_date(c: Column | str) -> Column:
 
 def crawl_time(c: Column | str) -> Column:
     """A crawl timestamp kept to whole seconds, as a naive timestamp."""
-    return F.date_trunc("second", _c(c)).cast("timestamp_ntz")
+    return truncated(c, "second")
+
+
+def truncated(c: Column | str, unit: str) -> Column:
+    """A naive time cut to its 'second' or 'hour', whatever the session's time zone."""
+    t = _c(c).cast("timestamp_ntz")
+    fine = unit == "second"
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.day(t), F.hour(t), F.minute(t) if fine else F.lit(0), (F.second(t) if fine else F.lit(0)).cast("decimal(16,6)")
+    )

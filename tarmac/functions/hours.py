@@ -14,7 +14,11 @@ OPEN_24H = "24 小時營業"
 NULL_WORDS = ("nan", "na", "null", "none")
 
 # A clock H:MM or HH:MM from 00:00 to 23:59.
-RANGE_CLOCK = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])$"
+RANGE_CLOCK = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])\z"
+
+# A bracketed list of quoted strings and nothing else.
+_QUOTED = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+TEXT_LIST = rf"(?s)^\s*\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*+,?\s*)?\]\s*\z"
 
 
 def _c(c: Column | str) -> Column:
@@ -80,9 +84,12 @@ def list_hours(entries: Column | str) -> Column:
 def read_text_list(c: Column | str) -> Column:
     """A saved list literal such as "['星期一: 休息', ...]" (single or double
     quotes, backslash escapes like \\xa0) as array<string>; null when the
-    text is not a list of strings."""
-    t = F.regexp_replace(_c(c), r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
-    return F.from_json(t, "array<string>", {"allowSingleQuotes": "true"})
+    text as a whole is not a list of strings. A comma after the last one is allowed."""
+    x = _c(c)
+    t = F.regexp_replace(x, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    t = F.regexp_replace(t, r",\s*\]\s*\z", "]")
+    parsed = F.from_json(t, "array<string>", {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
+    return F.when(x.rlike(TEXT_LIST), parsed)
 
 
 def normalize_hours(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Keep-first deduplication, unions and the insert-only merge.
+"""Keep-first deduplication and the insert-only merge.
 
 "First" is always defined by an explicit total order, because Spark rows have
 no inherent order. All operators group with null keys equal to each other, the
@@ -41,19 +41,6 @@ def any_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_first(df, keys, rest)
 
 
-def union_by_name(*frames: DataFrame, rank_column: str | None = None) -> DataFrame:
-    """Bag union aligned by column name; missing columns become null.
-
-    With ``rank_column`` each frame's rows carry their argument position, so a
-    later keep-first can prefer earlier frames (stored rows before new ones).
-    """
-    if not frames:
-        raise ValueError("union_by_name needs at least one frame")
-    if rank_column:
-        frames = tuple(f.withColumn(rank_column, F.lit(i)) for i, f in enumerate(frames))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def merge_keep_existing(
     stored: DataFrame,
     incoming: DataFrame,

@@ -64,7 +64,7 @@ def read_detail_page(html: str | None) -> dict:
     """Raw texts of one detail page at the positions the site uses."""
     doc = parse_html(html)
     ready = doc.find(cls=READY_CLASS) is not None
-    gate = int(any(any(w in d.text() for w in GATE_WORDS) for d in doc.find_all("div")))
+    gate = int(any(any(w in d.text() for w in GATE_WORDS) for d in doc.find_all("div") if d.ancestor("div") is None))
     ident = doc.find("div", cls="flightPageIdent")
     rows = doc.find_all("div", cls="flightPageDataRow")
 

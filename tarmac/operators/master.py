@@ -40,6 +40,12 @@ def clean_sightings(polls: DataFrame) -> DataFrame:
     )
 
 
+def distinct_endpoints(cleaned: DataFrame, carriers=CARRIERS) -> DataFrame:
+    """The first sighting of each link with each pair of endpoints: all that the
+    master, airport and route tables can take from cleaned sightings."""
+    return keep_first(cleaned, ["link", *ENDPOINT_COLUMNS], sighting_order(carriers))
+
+
 def _order_columns(carriers) -> dict[str, Column]:
     return {
         "__dt": F.col("dt"),
@@ -66,17 +72,13 @@ def assign_missing_ids(
     """Keep non-blank IDs and give blank ones consecutive numbers from
     ``start`` in ``order_by`` order. With ``renumber`` every row is numbered.
 
-    All rows go through one numbering pass with the rows to number ordered
-    first, so the input is computed once (it is usually a deduplication of
-    the sightings) and the numbers of the blank rows are consecutive.
+    Only the rows to number are sorted; a table that grows by a few rows keeps
+    the others as they are.
     """
-    todo = F.lit(True) if renumber else is_blank(id_col)
-    first = F.when(todo, F.lit(0)).otherwise(F.lit(1)).asc()
-    numbered = number_rows(rows.withColumn("__todo", todo), [first, *order_by], start=start, out="__num")
-    return numbered.withColumn(
-        id_col,
-        F.when(F.col("__todo"), format_id(prefix, F.col("__num"), width)).otherwise(F.col(id_col)),
-    ).drop("__num", "__todo")
+    todo = rows if renumber else rows.filter(is_blank(id_col))
+    numbered = number_rows(todo, order_by, start=start, out="__num")
+    numbered = numbered.withColumn(id_col, format_id(prefix, F.col("__num"), width)).drop("__num")
+    return numbered if renumber else numbered.unionByName(rows.filter(~is_blank(id_col)))
 
 
 def _stored_start(stored: DataFrame, id_col: str) -> Column:
@@ -91,10 +93,13 @@ def flights_master(
     width: int = 3,
     prefix: str = "FLT_",
     names_cleaned: bool = False,
+    numbered: bool = True,
 ) -> DataFrame:
     """Add cleaned sightings to the master, first row per link, then drop
     incomplete rows (dedup comes first, so a link whose first row is
-    incomplete is absent) and number new flights after the stored ones."""
+    incomplete is absent) and number new flights after the stored ones.
+
+    Without ``numbered`` new flights have no ID yet."""
     s = stored.select(*FLIGHT_MASTER_COLUMNS).withColumns(
         {"__src": F.lit(0), "__idn": id_number("flight_id")}
     )
@@ -104,10 +109,13 @@ def flights_master(
         .withColumns({"flight_id": F.lit(None).cast("string"), "__src": F.lit(1)})
         .select(*FLIGHT_MASTER_COLUMNS, "__src", *_SIGHTING_ORDER)
     )
-    cand = s.unionByName(n, allowMissingColumns=True)
     order = [F.col(c).asc_nulls_first() for c in ["__src", "__idn", *_SIGHTING_ORDER]]
-    first = keep_first(cand, ["link"], order)
+    kept = keep_first(s, ["link"], order[1:2])
+    new = keep_first(n, ["link"], order[2:]).join(kept.select("link"), "link", "left_anti")
+    first = kept.unionByName(new, allowMissingColumns=True)
     complete = first.na.drop("any", subset=[c for c in FLIGHT_MASTER_COLUMNS if c != "flight_id"])
+    if not numbered:
+        return complete.select(*FLIGHT_MASTER_COLUMNS)
     start = F.lit(1) if renumber else _stored_start(stored, "flight_id")
     out = assign_missing_ids(
         complete,
@@ -121,6 +129,15 @@ def flights_master(
     return out.select(*FLIGHT_MASTER_COLUMNS)
 
 
+def _first_stored(stored: DataFrame) -> DataFrame:
+    """The complete rows among the first stored row of each link."""
+    return keep_first(
+        stored.select(*FLIGHT_MASTER_COLUMNS).withColumn("__idn", id_number("flight_id")),
+        ["link"],
+        [F.col("__idn").asc_nulls_first(), F.col("flight_id").asc_nulls_first()],
+    ).na.drop("any", subset=[c for c in FLIGHT_MASTER_COLUMNS if c != "flight_id"])
+
+
 def master_daily_replay(
     stored: DataFrame,
     sightings: DataFrame,
@@ -135,14 +152,11 @@ def master_daily_replay(
     that day if it is complete. So a link enters on the earliest day whose
     first row is complete, with that row, and new IDs follow (entry day,
     carrier rank, crawl time, page, row). Returns the final master and the
-    entries with their ``entry_dt``, from which the master after any day is
-    the stored rows plus the entries up to that day.
+    entries with their ``entry_dt``, from which :func:`master_as_of` restores
+    the master after any day. Entries without a day are stored rows that got an
+    ID in the first run.
     """
-    s = keep_first(
-        stored.select(*FLIGHT_MASTER_COLUMNS).withColumn("__idn", id_number("flight_id")),
-        ["link"],
-        [F.col("__idn").asc_nulls_first(), F.col("flight_id").asc_nulls_first()],
-    ).na.drop("any", subset=[c for c in FLIGHT_MASTER_COLUMNS if c != "flight_id"])
+    s = _first_stored(stored)
     day_first = keep_first(
         clean_sightings(sightings).withColumns(_order_columns(carriers)),
         ["link", "dt"],
@@ -174,6 +188,16 @@ def master_daily_replay(
     return master, entries
 
 
+def master_as_of(stored: DataFrame, entries: DataFrame, first_day: Column, day: Column) -> DataFrame:
+    """The master after the daily run of ``day``, from the stored master and the
+    entries of all runs; before ``first_day``, the first run, the stored master as it is."""
+    begun = day >= first_day
+    before = stored.select(*FLIGHT_MASTER_COLUMNS).filter(F.coalesce(~begun, F.lit(True)))
+    kept = _first_stored(stored).filter(~is_blank("flight_id") & begun).select(*FLIGHT_MASTER_COLUMNS)
+    added = entries.filter(begun & (F.col("entry_dt").isNull() | (F.col("entry_dt") <= day))).select(*FLIGHT_MASTER_COLUMNS)
+    return before.unionByName(kept).unionByName(added)
+
+
 def stack_endpoints(polls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two rows per sighting: role 0 is the departure airport, role 1 the
     arrival, each as (airport, code_1, code_2). One scan, no union."""

@@ -25,16 +25,17 @@ def pending_links(polls: DataFrame, details: DataFrame, as_of: Column, carriers=
     One aggregation per link yields both the count and the first sighting
     (``min_by`` over the crawl order), with partial aggregation before the
     shuffle, so a link seen in a third of all polls costs one row per task.
+    Links with details leave only then, when each link is one row.
     """
     due = filter_due(polls, as_of).filter(F.col("link").isNotNull())
-    todo = due.join(details.select("link").distinct(), "link", "left_anti")
     order = F.struct(
         F.col("dt"), carrier_rank("corp", carriers), F.col("corp"), F.col("query_date"), F.col("page_offset"), F.col("row_pos")
     )
     first = F.min_by(F.struct("corp", "dt", "query_date"), order)
     return (
-        todo.groupBy("link")
+        due.groupBy("link")
         .agg(first.alias("f"), F.count(F.lit(1)).cast("bigint").alias("due_rows"))
+        .join(details.select("link"), "link", "left_anti")
         .select("link", "f.corp", "f.dt", "f.query_date", "due_rows")
     )
 

@@ -17,10 +17,7 @@ from tarmac.operators.dedup import any_row_per_key
 from tarmac.operators.details import drop_unfinished
 
 # A numeric zone such as '+07' or '-0930'.
-NUMERIC_ZONE = r"^([+-])([0-9]{2})([0-9]{2})?$"
-
-# Above this many rows the zone table is joined without a broadcast hint.
-MAX_BROADCAST_ZONES = 100_000
+NUMERIC_ZONE = r"^([+-])([0-9]{2})([0-9]{2})?\z"
 
 
 def numeric_zone_offset(zone: Column) -> Column:
@@ -31,12 +28,6 @@ def numeric_zone_offset(zone: Column) -> Column:
     return F.when(zone.rlike(NUMERIC_ZONE), sign * (hh * 60 + mm)).cast("int")
 
 
-def _maybe_broadcast(zones: DataFrame) -> DataFrame:
-    """Broadcast the zone table only after checking that it is small."""
-    n = zones.limit(MAX_BROADCAST_ZONES + 1).count()
-    return F.broadcast(zones) if n <= MAX_BROADCAST_ZONES else zones
-
-
 def attach_offsets(pairs: DataFrame, zones: DataFrame, airport_col: str, zone_col: str, out: str) -> DataFrame:
     """Add ``out`` = UTC offset in minutes of ``zone_col`` shown at ``airport_col``.
 
@@ -45,15 +36,11 @@ def attach_offsets(pairs: DataFrame, zones: DataFrame, airport_col: str, zone_co
     """
     z = zones.select("abbr", "airport_code", "offset_min")
     z = z.dropDuplicates(["abbr", "airport_code"])
-    specific = _maybe_broadcast(
-        z.filter(F.col("airport_code").isNotNull()).select(
-            F.col("abbr").alias("__sa"), F.col("airport_code").alias("__sc"), F.col("offset_min").alias("__so")
-        )
+    specific = z.filter(F.col("airport_code").isNotNull()).select(
+        F.col("abbr").alias("__sa"), F.col("airport_code").alias("__sc"), F.col("offset_min").alias("__so")
     )
-    default = _maybe_broadcast(
-        z.filter(F.col("airport_code").isNull()).select(
-            F.col("abbr").alias("__da"), F.col("offset_min").alias("__do")
-        )
+    default = z.filter(F.col("airport_code").isNull()).select(
+        F.col("abbr").alias("__da"), F.col("offset_min").alias("__do")
     )
     j = pairs.join(
         specific,

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.dates import truncated
 from tarmac.functions.text import split_airport_codes as split_codes
 from tarmac.operators import listing as L
 from tarmac.operators.accumulate import merge_into_slices
@@ -13,7 +14,7 @@ from tarmac.operators.dedup import keep_first
 from tarmac.plans.common import output_store
 from tarmac.schemas import CARRIERS, DEFAULT_BASE_URL, SIGHTING_FIELDS, SLICE_COLUMNS, carrier_rank
 from tarmac.session import new_work_dir
-from tarmac.sources.slices import read_slices, rewrite_slices, slice_counts
+from tarmac.sources.slices import days_of, publish_leftovers, read_slices, rewrite_slices, slice_counts, slices_complete, write_slices
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import read_table
 from tarmac.streaming.listing_ingest import start_listing_ingest
@@ -59,7 +60,7 @@ def listing_snapshot(spark: SparkSession, root: str, base_url: str = DEFAULT_BAS
     """
     store = output_store(spark, root, "listing_snapshot")
     rows = extract_sightings(store, store.read("listing_pages"), base_url)
-    hourly = rows.withColumn("run_hour", F.date_trunc("hour", F.col("query_date")).cast("timestamp_ntz"))
+    hourly = rows.withColumn("run_hour", truncated("query_date", "hour"))
     order = [
         carrier_rank("corp", carriers).asc(),
         F.col("corp").asc(),
@@ -98,15 +99,16 @@ def accumulate_listings(
     """Merge the sightings of ``pages`` into the slices at ``slices_path`` and
     rewrite only the slices that gained rows (all of them on the first write).
 
-    ``stored`` seeds the slices when the folder is still empty.
+    ``stored`` seeds the slices until a first write has finished. Later merges
+    read and rewrite only the days that the new rows touch.
     """
     new = L.with_crawl_day(extract_sightings(store, pages, base_url))
-    existing = read_slices(spark, slices_path)
-    first_write = existing is None
-    base = stored if first_write else existing
-    merged, entries = merge_into_slices(base, new)
-    changed = merged if first_write else entries
-    rewrite_slices(spark, merged, changed, slices_path, store.root)
+    publish_leftovers(spark, slices_path)
+    if slices_complete(spark, slices_path):
+        merged, entries = merge_into_slices(days_of(read_slices(spark, slices_path), new), new)
+        rewrite_slices(spark, merged, entries, slices_path)
+    else:
+        write_slices(merge_into_slices(stored, new)[0], slices_path)
     return read_slices(spark, slices_path)
 
 
@@ -126,10 +128,9 @@ def ingest_polls_stream(spark: SparkSession, root: str) -> str:
     slices = f"{work}/slices"
     q = start_listing_ingest(
         spark,
-        source_path=root,
+        source_path=f"{root.rstrip('/')}/[p]oll_rows.parquet",  # a pattern: one file and a folder of parts both load
         slices_path=slices,
         checkpoint_path=f"{work}/checkpoint",
-        glob="poll_rows.parquet",
     )
     q.awaitTermination()
     if q.exception() is not None:

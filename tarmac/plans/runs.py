@@ -19,10 +19,10 @@ from tarmac.sources.store import TableStore
 from tarmac.sources.tables import read_table
 
 
-def _inputs(spark: SparkSession, root: str):
+def _inputs(spark: SparkSession, root: str, numbered: bool = True):
     polls = read_table(spark, root, "poll_rows")
     details = read_table(spark, root, "flight_details")
-    master = M.flights_master(read_table(spark, root, "stored_flights"), polls)
+    master = M.flights_master(read_table(spark, root, "stored_flights"), polls, numbered=numbered)
     return polls, details, master
 
 
@@ -53,7 +53,7 @@ def flight_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def route_delay_report(spark: SparkSession, root: str) -> DataFrame:
     """Late-arrival rates per route of the route table and per carrier."""
-    polls, details, master = _inputs(spark, root)
+    polls, details, master = _inputs(spark, root, numbered=False)
     routes = M.route_dim(read_table(spark, root, "stored_routes"), polls)
     delays = D.flight_delays(details).filter(F.col("arrival_delay_min").isNotNull())
     cond = [master[c].eqNullSafe(routes[c]) for c in ENDPOINT_COLUMNS]
@@ -77,14 +77,14 @@ def run_daily(store: TableStore, run_date=None) -> DataFrame:
     retried step leaves no duplicates and a rerun changes nothing."""
     spark = store.spark
     counts = []
-    day = days_after_last_dt(store.read("poll_rows"), 2) if run_date is None else F.lit(run_date).cast("date")
 
     slices_path = f"{store.root}/slices"
     slices = listing_jobs.accumulate_listings(
         spark, slices_path, store.read("poll_rows"), store.read("listing_pages"), store
     )
     counts.append(("slices", slices))
-    flights = master_jobs.build_flights_master(store, None, polls=slices)
+    day = days_after_last_dt(slices, 2) if run_date is None else F.lit(run_date).cast("date")
+    flights = master_jobs.build_flights_master(store, day, polls=slices)
     counts.append(("flights", flights))
     counts.append(("airports", master_jobs.build_airport_dim(store, slices)))
     counts.append(("routes", master_jobs.build_route_dim(store, slices)))

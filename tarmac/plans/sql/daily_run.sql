@@ -149,7 +149,7 @@ SELECT departure_airport, departure_airport_code_1, departure_airport_code_2, ar
 WITH due AS (
   SELECT link, dt, corp FROM (
     SELECT *, row_number() OVER (PARTITION BY link ORDER BY dt, coalesce(list_position(['EVA', 'CAL', 'SJX', 'TTW'], corp) - 1, 4), corp, query_date, page_offset, row_pos) AS rn
-    FROM slices WHERE link IS NOT NULL AND dt <= (SELECT max(dt) FROM poll_rows)
+    FROM slices WHERE link IS NOT NULL AND dt <= (SELECT max(dt) FROM slices)
   ) AS x WHERE rn = 1
 ), todo AS (
   SELECT * FROM due WHERE link NOT IN (SELECT link FROM flight_details WHERE link IS NOT NULL)

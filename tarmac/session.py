@@ -57,3 +57,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, True).close()

@@ -14,9 +14,6 @@ from the base.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import list_names, path_exists
@@ -52,7 +49,9 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new current snapshot of ``name`` and return it read back."""
-        snap = f"{self.root}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        # One above every snapshot, unfinished ones included, so the newest has the highest number.
+        numbers = [int(v[1:]) for v in list_names(self.spark, f"{self.root}/{name}") if v.startswith("v")]
+        snap = f"{self.root}/{name}/v{max(numbers, default=0) + 1:010d}"
         if partition_by:
             # Rebalance on the partition columns: few files per partition, while
             # AQE still splits an oversized partition over several tasks.

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.accumulate import SLICE_KEY, first_per_slice_key
 from tarmac.schemas import POLL_ROW_SCHEMA
-from tarmac.sources.slices import STORED_SLICE_COLUMNS, append_slices, read_slices
+from tarmac.sources.slices import STORED_SLICE_COLUMNS, append_slices, days_of, read_slices
 
 
 def merge_batch_into_slices(spark: SparkSession, batch: DataFrame, slices_path: str) -> None:
@@ -25,7 +25,7 @@ def merge_batch_into_slices(spark: SparkSession, batch: DataFrame, slices_path:
     new = first_per_slice_key(batch.select(*STORED_SLICE_COLUMNS))
     stored = read_slices(spark, slices_path)
     if stored is not None:
-        keys = stored.select(*SLICE_KEY)
+        keys = days_of(stored, new).select(*SLICE_KEY)
         cond = reduce(lambda a, b: a & b, [new[k].eqNullSafe(keys[k]) for k in SLICE_KEY])
         new = new.join(keys, cond, "left_anti")
     append_slices(new, slices_path)
@@ -36,7 +36,6 @@ def start_listing_ingest(
     source_path: str,
     slices_path: str,
     checkpoint_path: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -46,8 +45,6 @@ def start_listing_ingest(
     processes what is there in batches and stops; otherwise it keeps polling.
     """
     reader = spark.readStream.schema(POLL_ROW_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     polls = reader.load(source_path)

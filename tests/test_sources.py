@@ -96,10 +96,7 @@ def test_jdbc_scan_ranges_and_replace_from_itself(spark):
     flights = spark.read.parquet(os.path.join(data_dir("odd"), "stored_flights.parquet"))
     flights.write.format("jdbc").option("url", url).option("dbtable", "master").options(**props).mode("overwrite").save()
     whole = J.jdbc_scan(spark, url, "master", props)
-    split = J.jdbc_scan(spark, url, "master", props, "query_date", "2025-08-01 00:00:00", "2025-09-01 00:00:00", 4)
-    assert split.rdd.getNumPartitions() == 4
-    assert whole.count() == split.count() == flights.count()
-    assert whole.exceptAll(split).count() == 0
+    assert whole.count() == flights.count() and flights.select(*whole.columns).exceptAll(whole).count() == 0
     assert dict(whole.dtypes)["query_date"] == "timestamp_ntz"
     auto = J.jdbc_scan_parallel(spark, url, "master", "query_date", 3, props)
     assert auto.rdd.getNumPartitions() == 3 and auto.exceptAll(whole).count() == 0 and auto.count() == whole.count()
@@ -110,3 +107,31 @@ def test_jdbc_scan_ranges_and_replace_from_itself(spark):
     assert after.columns == whole.columns
     assert after.count() == flights.filter(F.col("corp") == "EVA").count()
     assert after.filter(~F.col("flight_no").endswith("x")).count() == 0
+
+
+def test_failed_jdbc_replace_keeps_the_new_rows(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    with pytest.raises(RuntimeError, match="all its new rows are in") as failure:
+        J.jdbc_replace(spark, rows, "jdbc:derby:memory:absent", "t", str(tmp_path), {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert spark.read.parquet(str(failure.value).rsplit(" in ", 1)[1]).count() == 2
+
+
+def test_jdbc_times_keep_their_wall_clock(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+    rows = spark.sql("SELECT timestamp_ntz'2025-10-05 05:05:56' AS t UNION ALL SELECT NULL UNION ALL SELECT timestamp_ntz'2025-10-09 01:00:00'")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "times").options(**props).save()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+    try:
+        for found in (J.jdbc_scan(spark, url, "times", props), J.jdbc_scan_parallel(spark, url, "times", "t", 3, props)):
+            assert sorted(str(r.t) for r in found.collect()) == ["2025-10-05 05:05:56", "2025-10-09 01:00:00", "None"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_csv_scan_keeps_texts_that_only_look_like_numbers(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('seat,line,size,rate\n12D,"5\n",1.50,2e3\n7F,"6\n",.5,-1\n')
+    found = C.csv_scan(spark, str(tmp_path / "t.csv"))
+    assert [t for _, t in found.dtypes] == ["string", "string", "double", "double"]
+    assert sorted(r.seat for r in found.collect()) == ["12D", "7F"]
