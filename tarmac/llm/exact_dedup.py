@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.tables import id_and_text, stored
 
 FAN_IN = 16
+_COLUMNS = ["digest", "n_bytes", "keep_id", "size"]
 _RUN = "digest string, n_bytes long, keep_id long, size long"
 
 
@@ -38,7 +39,7 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the smallest id and the summed size. Keeps one batch in memory."""
     held = None
     for batch in batches:
-        t = pa.Table.from_batches([batch]).select(["digest", "n_bytes", "keep_id", "size"])
+        t = pa.table([batch.column(name) for name in _COLUMNS], names=_COLUMNS)  # batches differ in what may be null
         t = pa.concat_tables([held, t]) if held is not None else t
         if not len(t):
             continue

@@ -5,10 +5,11 @@ All texts here are made up for the tests.
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.exact_dedup import exact_groups
+from tarmac.llm.exact_dedup import exact_groups, merge_sorted
 from tarmac.llm.line_dedup import drop_repeated_lines
 from tarmac.llm.long_repeats import drop_long_repeats
 from tarmac.llm.near_dedup import near_duplicate_groups
@@ -63,6 +64,16 @@ def test_exact_groups(docs):
     assert by_id(exact_groups(docs), "keep_id", "group_size", "kept", "text_sha256") == plain.exact_groups(ROWS)
 
 
+def test_runs_merge_over_batch_borders():
+    """The same text in neighbouring batches, whose schemas differ in what may be null."""
+    kinds = {"digest": pa.string(), "n_bytes": pa.int64(), "keep_id": pa.int64(), "size": pa.int64()}
+    schema = lambda strict: pa.schema([pa.field(n, t, nullable=not strict) for n, t in kinds.items()])
+    rows = [[("a", 1, 5, 1), ("b", 1, 9, 1)], [], [("b", 1, 4, 2)], [("b", 1, 7, 1), ("b", 2, 3, 1), ("c", 1, 8, 1)]]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(kinds, r, strict=True)) for r in part], schema(i % 2)) for i, part in enumerate(rows)]
+    merged = [tuple(r.values()) for b in merge_sorted(iter(batches)) for r in b.to_pylist()]
+    assert merged == [("a", 1, 5, 1), ("b", 1, 4, 4), ("b", 2, 3, 1), ("c", 1, 8, 1)]
+
+
 def test_near_duplicate_groups(docs):
     assert by_id(near_duplicate_groups(docs), "n_shingles", "component_id", "kept") == plain.near_groups(ROWS)
 
