@@ -19,9 +19,9 @@ import os
 import re
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tarmac.llm.bpe import byte_letters
 from tarmac.llm.tables import id_and_text
 
 BYTE_FILE = "byte_bpe_50k.json"
@@ -37,6 +38,8 @@ RECORDS_PER_FILE = 20_000
 NO_ID = -(2**63)
 _HEAD, _CHECK, _LEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 _CACHED_PARTS = 1_000_000
+_JOINED_PARTS = 500
+_SPACE_LETTER = byte_letters()[0x20]
 INDEX_COLUMNS = "file string, doc_id long, offset long, length long, start_in_file long, n_tokens long, ids_crc32 long"
 
 
@@ -79,7 +82,8 @@ class TextEncoder:
 
     Such vocabularies never join text across a space that a visible character
     follows. Texts are cut there, and the library sees each distinct part once
-    while the cache holds it.
+    while the cache holds it. Parts with no further space go to the library many
+    at a time: each token that begins with a space then starts the next part.
     """
 
     cut = re.compile(r" (?=\S)")
@@ -88,24 +92,40 @@ class TextEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        self.kind = "H" if self.width == 2 else "I"
-        self.cache: dict[str, bytes] = {}
+        size = self.library.get_vocab_size()
+        self.width = 2 if size <= 1 << 16 else 4
+        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith(_SPACE_LETTER) for i in range(size)])
+        self.heads: dict[str, bytes] = {}  # what stands before a text's first cut
+        self.parts: dict[str, bytes] = {}  # what stands behind a cut, without the space
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, f"<u{self.width}")
+
+    def _learn_heads(self, heads: list[str]) -> None:
+        self.heads.update(zip(heads, (ids.tobytes() for ids in self._ids(heads)), strict=True))
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        single = [p for p in parts if " " not in p]
+        groups = [single[at : at + _JOINED_PARTS] for at in range(0, len(single), _JOINED_PARTS)]
+        for group, ids in zip(groups, self._ids(["".join([" " + p for p in g]) for g in groups]), strict=True):
+            bounds = [*(np.flatnonzero(self.spaced[ids]) * self.width).tolist(), len(ids) * self.width]
+            data = ids.tobytes()
+            self.parts.update(zip(group, (data[a:b] for a, b in pairwise(bounds)), strict=True))
+        others = [p for p in parts if " " in p]
+        self.parts.update(zip(others, (ids.tobytes() for ids in self._ids([" " + p for p in others])), strict=True))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, little-endian, `width` bytes each."""
-        parts = []
-        for text in texts:
-            first, *rest = self.cut.split(text)
-            parts.append([first, *(" " + p for p in rest)])
-        missing = {p for of_text in parts for p in of_text}.difference(self.cache)
-        if len(self.cache) + len(missing) > _CACHED_PARTS:
-            self.cache.clear()
-            missing = {p for of_text in parts for p in of_text}
-        new = list(missing)
-        for part, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.cache[part] = array(self.kind, found.ids).tobytes()
-        return [b"".join(map(self.cache.__getitem__, of_text)) for of_text in parts]
+        cut = [self.cut.split(text) for text in texts]
+        heads = [of_text.pop(0) for of_text in cut]
+        for wanted, cache, learn in ((set(heads), self.heads, self._learn_heads), (set().union(*cut), self.parts, self._learn_parts)):
+            missing = wanted.difference(cache)
+            if len(cache) + len(missing) > _CACHED_PARTS:
+                cache.clear()
+                missing = wanted
+            learn(list(missing))
+        return [self.heads[head] + b"".join(map(self.parts.__getitem__, of_text)) for head, of_text in zip(heads, cut, strict=True)]
 
 
 @lru_cache(maxsize=2)
