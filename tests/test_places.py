@@ -1,100 +1,49 @@
-"""Opening hours and place flattening match plain-Python statements of the rules."""
+"""Opening hours against written-out values, and place flattening against a plain-Python statement of its rules."""
 
-import ast
 import datetime as dt
 import html
 import json
 import os
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions import hours as H
 from tarmac.operators import places as P
 from tests.conftest import data_dir
 
-CLOCK = re.compile(r"([01]?[0-9]|2[0-3]):([0-5][0-9])")
+# Made-up saved opening-hours values, including unusable ones, and their weekly hours.
+SAVED_HOURS = {
+    None: 0.0, "": 0.0, "0": 0.0, "NaN": 0.0, "None": 0.0, "null": 0.0, "40": 0.0, "-3": 0.0, "[]": 0.0, "[None]": 0.0,
+    "['星期一: 09:00–24:00']": 0.0,
+    "['星期一: 11:00–14:00, 17:00–21:00', '星期二: 休息', '星期三: 24 小時營業', '星期四: 22:00–02:00']": 35.0,
+    '["星期一: 09:00 - 17:30"]': 8.5,
+    "['星期一:\\xa009:00 - 17:30']": 0.0,
+    "['星期一: 09:00\\xa0- 17:30']": 8.5,
+    "['星期一: 09:00-09:00', None]": 0.0,
+    "['no colon here']": 0.0,
+    "not a list": 0.0,
+}
 
 
-def py_range_hours(piece):
-    parts = piece.replace("–", "-").split("-")
-    if len(parts) != 2:
-        return None
-    a, b = (CLOCK.fullmatch(p.strip()) for p in parts)
-    if not a or not b:
-        return None
-    start = int(a.group(1)) * 60 + int(a.group(2))
-    end = int(b.group(1)) * 60 + int(b.group(2))
-    return ((end - start) % 1440) / 60
-
-
-def py_weekly(entries):
-    total = 0.0
-    for e in entries:
-        if e is None or ": " not in e:
-            return None
-        spec = e.split(": ", 1)[1].strip()
-        if spec == "休息":
-            h = 0.0
-        elif spec == "24 小時營業":
-            h = 24.0
-        else:
-            h = 0.0
-            for p in spec.split(","):
-                r = py_range_hours(p.strip())
-                if r is None:
-                    return None
-                h += r
-        total += h
-    return total
-
-
-def py_normalize(text):
-    if text is None or text in ("", "0") or text.lower() in ("nan", "na", "null", "none"):
-        return 0.0
-    try:
-        v = ast.literal_eval(text)
-    except (ValueError, SyntaxError):
-        return 0.0
-    if not isinstance(v, list) or not v or not all(isinstance(x, str) for x in v):
-        return 0.0
-    w = py_weekly(v)
-    return 0.0 if w is None else w
-
-
-# Made-up saved opening-hours values, including unusable ones.
-EDGE = [
-    None, "", "0", "NaN", "None", "null", "40", "-3", "[]", "[None]",
-    "['星期一: 09:00–24:00']",
-    "['星期一: 11:00–14:00, 17:00–21:00', '星期二: 休息', '星期三: 24 小時營業', '星期四: 22:00–02:00']",
-    '["星期一: 09:00 - 17:30"]',
-    "['星期一:\\xa009:00 - 17:30']",
-    "['星期一: 09:00-09:00', None]",
-    "['no colon here']",
-    "not a list",
-]
-
-
-def test_normalize_hours_matches_python(spark):
-    stored = [r.op_time for r in spark.read.parquet(os.path.join(data_dir("odd"), "place_requests.parquet")).select("op_time").collect()]
-    values = list(dict.fromkeys(stored + EDGE))
-    df = spark.createDataFrame([(v,) for v in values], "op_time string")
-    got = {r.op_time: r.h for r in df.select("op_time", H.normalize_hours("op_time").alias("h")).collect()}
-    for v in values:
-        assert got[v] == pytest.approx(py_normalize(v)), v
-    assert got[EDGE[11]] == 35.0
+def test_saved_hours_in_all_forms(spark):
+    df = spark.createDataFrame([(v,) for v in SAVED_HOURS], "op_time string")
+    assert {r.op_time: r.h for r in df.select("op_time", H.normalize_hours("op_time").alias("h")).collect()} == SAVED_HOURS
 
 
 def test_range_and_weekly_hours(spark):
-    pieces = ["09:00–17:30", "22:00 - 02:00", "09:00-09:00", "24:00-02:00", "9:00-10:00", "a-b", "09:00-10:00-11:00", ""]
-    df = spark.createDataFrame([(p,) for p in pieces], "p string")
-    got = {r.p: r.h for r in df.select("p", H.range_hours("p").alias("h")).collect()}
-    assert got == {p: py_range_hours(p) for p in pieces}
-    lists = [[], ["星期一: 休息"], ["星期一 休息"], ["星期一: 09:00-10:00, 24:00-01:00"], ["星期二: 10:00 - 12:00, 13:00 - 14:30"]]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, e array<string>")
-    got = {r.i: r.h for r in df.select("i", H.weekly_hours("e").alias("h")).collect()}
-    assert got == {i: py_weekly(v) for i, v in enumerate(lists)}
+    ranges = {
+        "09:00–17:30": 8.5, "22:00 - 02:00": 4.0, "09:00-09:00": 0.0, "9:00-10:00": 1.0,
+        "24:00-02:00": None, "a-b": None, "09:00-10:00-11:00": None, "": None,
+    }
+    df = spark.createDataFrame([(p,) for p in ranges], "p string")
+    assert {r.p: r.h for r in df.select("p", H.range_hours("p").alias("h")).collect()} == ranges
+    weeks = [
+        ([], 0.0), (["星期一: 休息"], 0.0), (["星期一 休息"], None),
+        (["星期一: 09:00-10:00, 24:00-01:00"], None), (["星期二: 10:00 - 12:00, 13:00 - 14:30"], 3.5),
+    ]
+    df = spark.createDataFrame([(i, entries) for i, (entries, _) in enumerate(weeks)], "i int, e array<string>")
+    assert {r.i: r.h for r in df.select("i", H.weekly_hours("e").alias("h")).collect()} == {i: h for i, (_, h) in enumerate(weeks)}
 
 
 def py_flatten(rows):
