@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import choices
 from tarmac.operators import delays as D
 from tarmac.operators.dedup import any_row_per_key, keep_first
 from tarmac.operators.details import drop_unfinished
@@ -87,3 +88,20 @@ def route_delay_trend(spark: SparkSession, root: str) -> DataFrame:
     """Late-arrival share per directed route and departure week, to see which routes are getting worse."""
     details = read_table(spark, root, "flight_details")
     return D.delay_rate_by_week(D.flight_delays(details, keep=("dt",)), by=tuple(D.ROUTE_KEYS))
+
+
+def delay_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """For operators: mean delay at the gate, taxiing and in the air, per flight number, carrier and overall."""
+    return choices.delay_breakdown(read_table(spark, root, "flight_details"))
+
+
+def past_delay_risk(spark: SparkSession, root: str, min_flights: int = 3) -> DataFrame:
+    """Each flight's delay risk as known on its departure day, beside its real outcome."""
+    details = read_table(spark, root, "flight_details")
+    return choices.past_delay_risk(D.flight_delays(details, keep=("dt",)), min_flights)
+
+
+def connection_risk(spark: SparkSession, root: str, min_layover: int = 60, max_layover: int = 240) -> DataFrame:
+    """For travellers: how often a late first flight breaks a one-stop journey."""
+    flights = choices.scheduled_flights(read_table(spark, root, "flight_details"), read_table(spark, root, "zone_offsets"))
+    return choices.connection_risk(flights, min_layover, max_layover)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.dates import parse_chinese_date
 from tarmac.functions.text import split_time_zone as split_tz
 from tarmac.operators import details as X
 from tarmac.operators.dedup import any_row_per_key, keep_first
@@ -115,3 +116,32 @@ def details_merge(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Merge the details of due, not yet stored flights into the stored details."""
     return merge_details(output_store(spark, root, "details_merge"), run_date).select(*DETAIL_COLUMNS)
 
+
+
+def recover_unlisted(store: TableStore, carriers=CARRIERS) -> DataFrame:
+    """Add flights that no listing shows, but whose pages are stored, to the stored details.
+
+    Carrier and day come from the page. Pages that are not ready and flights
+    without a known carrier or day go to ``unlisted_rejects``. Returns the added
+    rows; a second run adds none.
+    """
+    pages, stored = store.read("detail_pages"), store.read("flight_details")
+    known = store.read("poll_rows").select("link").unionByName(stored.select("link")).distinct()
+    # Only links meet here; the pages themselves then join a short list.
+    missing = pages.select("link").distinct().join(known, "link", "left_anti")
+    parsed = store.replace("unlisted_pages_parsed", X.parse_detail_pages(pages.join(missing, "link", "left_semi")))
+    earliest = keep_first(parsed.where("ready"), ["link"], [F.col("fetched_at").asc()])
+    carrier = F.coalesce(*[F.when(F.col("flight_no").startswith(c), c) for c in carriers])
+    flights = X.detail_rows(earliest).withColumns({"dt": parse_chinese_date("departure_date"), "corp": carrier})
+    placed = F.col("dt").isNotNull() & F.col("corp").isNotNull()
+    rejects = parsed.where(~F.col("ready")).select("link", "fetched_at", F.lit("not ready").alias("reason"))
+    unplaced = flights.where(~placed).select("link", "fetched_at", F.lit("no carrier or day").alias("reason"))
+    store.replace("unlisted_rejects", rejects.unionByName(unplaced))
+    added = store.replace("unlisted_details", X.drop_unfinished(flights.where(placed)).select(*DETAIL_COLUMNS))
+    store.replace("flight_details", stored.select(*DETAIL_COLUMNS).unionByName(added))
+    return added
+
+
+def unlisted_details(spark: SparkSession, root: str) -> DataFrame:
+    """Details of flights that the listings missed, recovered from their stored pages."""
+    return recover_unlisted(output_store(spark, root, "unlisted_details"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.ids import next_id_start as next_id_start_expr
 from tarmac.functions.text import clean_airport_name
+from tarmac.operators import coverage
 from tarmac.operators import master as M
 from tarmac.operators import sync as S
 from tarmac.operators.dedup import keep_first, merge_keep_existing as merge_keep_existing_op
@@ -104,3 +105,10 @@ def next_id_start(spark: SparkSession, root: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def collection_coverage(spark: SparkSession, root: str, carriers=CARRIERS) -> DataFrame:
+    """Silent polling hours and the share of listed flights with details, per day and carrier."""
+    return coverage.collection_coverage(
+        _polls(spark, root), read_table(spark, root, "detail_pages"), read_table(spark, root, "flight_details"), carriers
+    )
