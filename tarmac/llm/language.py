@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.bloom import bits_for, slots
+from tarmac.llm.bloom import PROBES, bits_for, slots
 from tarmac.llm.tables import id_and_text
 from tarmac.llm.textbytes import Hasher, Piece, as_long, lower_ascii, mix, pieces, windows
 
@@ -49,6 +49,10 @@ class LanguageFilter:
     languages: list[str]
     masks: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.bits = [self.masks.dtype.type(1 << k) for k in range(len(self.languages))]
+        self.false_positives = [np.mean((self.masks & bit) != 0) ** PROBES for bit in self.bits]
+
     def counts(self, hashes: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
         """n-grams per text and language, less the expected false positives."""
         mask = None
@@ -56,9 +60,7 @@ class LanguageFilter:
             mask = self.masks[at] if mask is None else mask & self.masks[at]
         total = np.bincount(texts, minlength=n)
         out = np.zeros((n, len(self.languages)))
-        for k in range(len(self.languages)):
-            bit = np.uint64(1 << k)
-            wrong = np.mean((self.masks & bit) != 0) ** 3
+        for k, (bit, wrong) in enumerate(zip(self.bits, self.false_positives, strict=True)):
             hits = np.bincount(texts[(mask & bit) != 0], minlength=n)
             out[:, k] = np.maximum(0, (hits - wrong * total) / (1 - wrong + 1e-9))
         return out
@@ -104,11 +106,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     table = usual.toArrow()
     rates = np.array(table["rates"].combine_chunks().values).reshape(-1, len(languages)) if len(table) else np.zeros((0, len(languages)))
     member = (rates >= MIN_SHARE) & (rates >= MIN_OF_BEST * rates.max(1, keepdims=True, initial=0))
-    masks = np.zeros(bits_for(len(table), each=16), np.uint64)
+    # The narrowest masks that hold all languages, so that more of the filter stays in the processor's cache.
+    masks = np.zeros(bits_for(len(table), each=16), np.min_scalar_type((1 << len(languages)) - 1))
     hashes = table["gram"].to_numpy().view(np.uint64) if len(table) else np.zeros(0, np.uint64)
     for k in range(len(languages)):
         for at in slots(hashes[member[:, k]], len(masks)):
-            masks[at] |= np.uint64(1 << k)
+            masks[at] |= masks.dtype.type(1 << k)
     return LanguageFilter(languages, masks)
 
 
