@@ -62,8 +62,8 @@ def long_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Quality measures and verdict of each document: see quality_rules.apply_quality_rules."""
-    return quality_rules.apply_quality_rules(read_table(spark, root, "documents"))
+    """Quality measures and verdict of each document, and the digest of what is left of its text: see quality_rules.apply_quality_rules."""
+    return quality_rules.apply_quality_rules(read_table(spark, root, "documents")).drop("text", "carried")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

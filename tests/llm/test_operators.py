@@ -117,6 +117,23 @@ def test_documents_of_frequent_lines_are_rejected(spark):
     assert {i for i, (kept,) in found.items() if not kept} == {100 + k for k in range(10)}
 
 
+def test_frequent_lines_are_counted_by_document(spark):
+    """A menu whose inner lines have the same neighbours everywhere is frequent; a line that one document repeats is not."""
+    menu = [f"menu entry number {k} of the site" for k in range(6)]
+    refrain = "a refrain that one song repeats"
+    story = lambda k: " ".join(f"word{k}x{j}" for j in range(40))
+    rows = [(k, "\n".join([f"page {k}", *menu]), "a") for k in range(30)]
+    rows += [(100 + k, "\n".join([*menu[:3], f" {story(k)}", "", menu[3].upper() + " "]), "a") for k in range(3)]
+    song = "\n".join(f"{refrain}\nverse {k} {story(k)}" for k in range(200, 225))
+    rows += [(200, song, "a"), (201, "\n".join([*menu, story(7)]), "b"), (None, f"{menu[1]}\n{story(8)}", "a")]
+    found = {r.doc_id: r for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i, r in found.items() if not r.kept} == set(range(30))
+    assert [found[100 + k].text for k in range(3)] == [f" {story(k)}\n" for k in range(3)]
+    assert (found[200].text, found[200].n_frequent_words) == (song, 0)
+    assert found[201].text == rows[-2][1] and found[None].text == story(8)
+    assert all(r.kept_sha256 == plain.sha(r.text) for r in found.values())
+
+
 def test_components(spark):
     links = [(5, 2), (2, 9), (9, 9), (7, 8), (8, 7), (11, 10), (10, 12), (12, 13), (13, 14), (14, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
