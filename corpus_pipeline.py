@@ -31,8 +31,9 @@ def _without(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, apply_quality_rules(docs), "kept")
+    """Documents that pass the quality rules, without the lines that are frequent on their host."""
+    judged = apply_quality_rules(docs, carry=("lang", "source")).where(F.col("kept") | F.col("doc_id").isNull())
+    return judged.select("doc_id", "text", "carried.lang", "carried.source", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def unique_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

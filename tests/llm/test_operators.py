@@ -8,6 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tarmac.llm.components import connected_components
 from tarmac.llm.exact_dedup import exact_groups, merge_sorted
 from tarmac.llm.line_dedup import drop_repeated_lines
@@ -134,6 +135,15 @@ def test_frequent_lines_are_counted_by_document(spark):
     assert all(r.kept_sha256 == plain.sha(r.text) for r in found.values())
 
 
+def test_pipeline_passes_texts_on_without_frequent_lines(spark):
+    """Also lines that are too short for the line deduplication that follows."""
+    story = lambda k: " ".join(f"word{k}x{j}" for j in range(40))
+    rows = [(k, f"Home\n{story(k)}", "en", "a", 0) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.good_quality(spark, docs, "").collect()
+    assert sorted(map(tuple, found)) == [(k, story(k), "en", "a", len(story(k))) for k in range(30)]
+
+
 def test_components(spark):
     links = [(5, 2), (2, 9), (9, 9), (7, 8), (8, 7), (11, 10), (10, 12), (12, 13), (13, 14), (14, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
