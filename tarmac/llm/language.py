@@ -21,7 +21,8 @@ from tarmac.llm.tables import id_and_text
 from tarmac.llm.textbytes import Hasher, Piece, as_long, lower_ascii, mix, pieces, windows
 
 WIDTHS = (2, 3, 5)  # bytes
-SAMPLE = 20_000  # labelled documents that training reads at most, about
+SAMPLE = 20_000  # labelled documents that training reads at most, about; each language has an equal part of them
+BITS = 64  # languages that one mask holds
 MIN_SHARE = 0.005  # of a language's documents that hold a usual n-gram
 MIN_OF_BEST = 0.2  # against the language where the n-gram is most usual
 UNKNOWN = "und"
@@ -44,23 +45,24 @@ def grams(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Learned languages and, per slot, a mask with one bit for each."""
+    """Learned languages and, for each BITS of them, an array of masks: per slot one bit for each language."""
 
     languages: list[str]
-    masks: np.ndarray
+    masks: list[np.ndarray]
 
     def __post_init__(self) -> None:
-        self.bits = [self.masks.dtype.type(1 << k) for k in range(len(self.languages))]
-        self.false_positives = [np.mean((self.masks & bit) != 0) ** PROBES for bit in self.bits]
+        self.bits = [self.masks[k // BITS].dtype.type(1 << k % BITS) for k in range(len(self.languages))]
+        self.false_positives = [np.mean((self.masks[k // BITS] & bit) != 0) ** PROBES for k, bit in enumerate(self.bits)]
 
     def counts(self, hashes: np.ndarray, texts: np.ndarray, n: int) -> np.ndarray:
         """n-grams per text and language, less the expected false positives."""
-        mask = None
-        for at in slots(hashes, len(self.masks)):
-            mask = self.masks[at] if mask is None else mask & self.masks[at]
         total = np.bincount(texts, minlength=n)
         out = np.zeros((n, len(self.languages)))
         for k, (bit, wrong) in enumerate(zip(self.bits, self.false_positives, strict=True)):
+            if k % BITS == 0:
+                masks, mask = self.masks[k // BITS], None
+                for at in slots(hashes, len(masks)):
+                    mask = masks[at] if mask is None else mask & masks[at]
             hits = np.bincount(texts[(mask & bit) != 0], minlength=n)
             out[:, k] = np.maximum(0, (hits - wrong * total) / (1 - wrong + 1e-9))
         return out
@@ -69,12 +71,19 @@ class LanguageFilter:
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     """Learn from rows (doc_id, text, lang); null languages are left out.
 
-    About `sample` rows are read, chosen by a hash of their id. Up to 64
-    languages can be told apart.
+    About `sample` rows are read, chosen by a hash of their id: as many of each
+    language, and all rows of a language that has fewer, so that none is missed.
     """
     labelled = labelled.where("lang is not null")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000))
+    present = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
+    if not present:
+        return LanguageFilter([], [])
+    each = max(1, sample // len(present))
+    large = {name: int(each / n * (1 << 53)) for name, n in present.items() if n > each}
+    chosen = labelled
+    if large:
+        limit = F.try_element_at(F.create_map(*[F.lit(x) for kv in large.items() for x in kv]), F.col("lang"))
+        chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 53)) < F.coalesce(limit, F.lit(1 << 53)))
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,10 +99,6 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
 
     sizes = {r["lang"]: r["count"] for r in chosen.groupBy("lang").count().collect()}  # a row per language
     languages = sorted(sizes)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; the filter has 64 bits per slot")
-    if not languages:
-        return LanguageFilter([], np.zeros(1 << 10, np.uint64))
     rate = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for kv in sizes.items() for x in kv]), F.col("lang"))
     usual = (
         chosen.select("text", "lang").mapInArrow(held, "lang string, gram long, n long")
@@ -107,11 +112,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     rates = np.array(table["rates"].combine_chunks().values).reshape(-1, len(languages)) if len(table) else np.zeros((0, len(languages)))
     member = (rates >= MIN_SHARE) & (rates >= MIN_OF_BEST * rates.max(1, keepdims=True, initial=0))
     # The narrowest masks that hold all languages, so that more of the filter stays in the processor's cache.
-    masks = np.zeros(bits_for(len(table), each=16), np.min_scalar_type((1 << len(languages)) - 1))
+    masks = [np.zeros(bits_for(len(table), each=16), np.min_scalar_type((1 << min(BITS, len(languages) - k)) - 1)) for k in range(0, len(languages), BITS)]
     hashes = table["gram"].to_numpy().view(np.uint64) if len(table) else np.zeros(0, np.uint64)
     for k in range(len(languages)):
-        for at in slots(hashes[member[:, k]], len(masks)):
-            masks[at] |= masks.dtype.type(1 << k)
+        held_by = masks[k // BITS]
+        for at in slots(hashes[member[:, k]], len(held_by)):
+            held_by[at] |= held_by.dtype.type(1 << k % BITS)
     return LanguageFilter(languages, masks)
 
 

@@ -112,6 +112,17 @@ def test_language_on_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """However few of the labelled rows they have, and also when there are more than one mask holds."""
+    rng = random.Random(9)
+    tongue = lambda k: [chr(0x4E00 + 9 * k + j) for j in range(9)]
+    rows = [(i, speech(rng, tongue(0), 20), "common") for i in range(4000)]
+    rows += [(5000 + 3 * k + j, speech(rng, tongue(k), 60), f"rare{k:02}") for k in range(1, 70) for j in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs, sample=700)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(5)
     rows = []
