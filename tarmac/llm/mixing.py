@@ -4,6 +4,9 @@ Documents fall into cells of source, language and topic. The cells' token totals
 are raked: scaled to each target marginal in turn until all three hold. A
 document's chance to be sampled follows from its cell's weight, calibrated so
 that the expected number of tokens meets the budget.
+
+Only cells that hold documents are kept, as a table, so every value of every kind
+has a marginal of its own however many there are.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import id_and_text, stored
@@ -20,58 +24,119 @@ from tarmac.llm.word_vectors import SIZE, index_vectors, pooled, unit
 
 TOPICS = 8
 TOPIC_SAMPLE = 5_000  # documents that the topic centres are fitted on, about
-MIN_SHARE = 0.01  # of all tokens; smaller categories share one cell, so there are at most 101 of a kind
+STEPS = 1 << 20  # vectors are summed as whole numbers of 1 / STEPS, so that sums do not depend on their order
+SMALL = 200_000  # cells; so many are raked in one process, more by Spark aggregations, with the same result
 OTHER = "(other)"
 EVENNESS = 0.5  # default targets are shares to this power: 1 keeps them, 0 makes them equal
 KEEP = 0.5  # default token budget as a part of the input
 
 
-def topic_centres(docs: DataFrame, topics: int = TOPICS, sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Centres of spherical k-means on the mean word vectors of a sample."""
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+def _rows(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, SIZE)
 
-    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = index_vectors()
-        for batch in batches:
-            for _, x, _ in pooled(batch.column(0), vectors):
-                yield pa.RecordBatch.from_pydict({"x": [r.tobytes() for r in x]})
-
-    found = sorted(set(chosen.mapInArrow(pool, "x binary").toArrow()["x"].to_pylist()))
-    rows = unit(np.stack([np.frombuffer(x, np.float32) for x in found])) if found else np.ones((1, SIZE), np.float32)
-    centres = rows[np.random.default_rng(2).permutation(len(rows))[:topics]]
-    for _ in range(20):
-        nearest = (rows @ centres.T).argmax(1)
-        centres = unit(np.stack([rows[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(len(centres))]))
+
+def topic_centres(vectors: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
+    """Centres of spherical k-means on all unit vectors of the column x."""
+    marked = vectors.select("x", F.xxhash64("x").alias("mark"))
+    first = [r[0] for r in marked.select("mark").distinct().orderBy("mark").limit(topics).collect()]
+    if not first:
+        return np.ones((1, SIZE), np.float32)
+    centres = np.array([r["x"] for r in marked.where(F.col("mark").isin(first)).dropDuplicates(["mark"]).orderBy("mark").collect()], np.float32)
+
+    def sums(centres: np.ndarray) -> DataFrame:
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, used = np.zeros(centres.shape, np.int64), np.zeros(len(centres), bool)
+            for batch in batches:
+                x = _rows(batch.column(0))
+                nearest = (x @ centres.T).argmax(1)
+                for k in np.unique(nearest):
+                    total[k] += np.rint(x[nearest == k] * STEPS).astype(np.int64).sum(0)
+                    used[k] = True
+            centre, place = np.nonzero(np.broadcast_to(used[:, None], total.shape))
+            yield pa.RecordBatch.from_pydict({"centre": centre, "place": place, "total": total[centre, place]})
+
+        return vectors.select("x").mapInArrow(partial, "centre long, place long, total long").groupBy("centre", "place").agg(F.sum("total").alias("total"))
+
+    for _ in range(rounds):
+        found, moved = sums(centres).toArrow(), centres.astype(float)
+        moved[found["centre"].to_numpy(), found["place"].to_numpy()] = found["total"].to_numpy() / STEPS
+        moved = unit(moved).astype(np.float32)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 100, close: float = 1e-6) -> np.ndarray:
-    """`cells` scaled until the share along each axis meets its target, as far as non-empty cells allow."""
-    cells = cells / max(cells.sum(), 1e-12)
+def _weighted(cells: DataFrame, margins: Mapping[str, DataFrame]) -> DataFrame:
+    """`cells` with the product of their values' factors as weight."""
+    for k, margin in margins.items():
+        cells = cells.join(margin.select(k, F.col("factor").alias(f"{k}_factor")), k)
+    weight = F.lit(1.0)
+    for k in margins:
+        weight = weight * F.col(f"{k}_factor")
+    return cells.withColumn("weight", weight).drop(*(f"{k}_factor" for k in margins))
+
+
+def _rake_small(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int, close: float) -> DataFrame:
+    """What rake() gives, for a table that fits in memory."""
+    table = cells.toArrow().combine_chunks().sort_by([(k, "ascending") for k in targets])
+    share, weight, last, margins = table["share"].to_numpy(), np.ones(len(table)), 0.0, []
+    for k, target in targets.items():
+        aims = target.select(k, "aim").toArrow()
+        margins.append((pc.index_in(table[k], aims[k].combine_chunks()).to_numpy(), aims["aim"].to_numpy()))
     for _ in range(rounds):
         off = 0.0
-        for axis, target in enumerate(targets):
-            now = cells.sum(axis=tuple(a for a in range(cells.ndim) if a != axis))
-            off = max(off, float(np.abs(now - target).max(initial=0)))
-            factor = np.where(now > 0, target / np.maximum(now, 1e-300), 0)
-            cells = cells * factor.reshape([-1 if a == axis else 1 for a in range(cells.ndim)])
-        if off < close:
+        for at, aim in margins:
+            now = np.bincount(at, weights=share * weight, minlength=len(aim))
+            off = max(off, float(np.abs(now - aim).max(initial=0)))
+            weight = weight * np.where(now > 0, aim / np.maximum(now, 1e-300), 0)[at]
+        if off < close or abs(off - last) < close / 1000:
             break
-    return cells
+        last = off
+    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)))
 
 
-def calibrated(weights: np.ndarray, tokens: np.ndarray, budget: float) -> np.ndarray:
-    """Probabilities in proportion to the weights, at most 1, whose expected tokens meet the budget."""
-    out = np.zeros(len(weights))
-    if not (weights > 0).any():
-        return out
-    low, high = 0.0, 1 / weights[weights > 0].min()
-    for _ in range(100):
-        scale = (low + high) / 2
-        out = np.minimum(1, scale * weights)
-        low, high = (scale, high) if (out * tokens).sum() < budget else (low, scale)
-    return out
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 100, close: float = 1e-6, small: int = SMALL) -> DataFrame:
+    """`cells` with a weight, such that the sums of share * weight meet every target, as far as non-empty cells allow.
+
+    `cells` has a column `share` and one for each key of `targets`, whose tables
+    (key, aim) hold every value once. Ends early when the largest miss is below
+    `close`, or changes so little that the rounds left would not matter.
+    """
+    if 0 < cells.count() <= small:
+        return _rake_small(cells, targets, rounds, close)
+    margins, last = {k: t.select(k, "aim", F.lit(1.0).alias("factor")) for k, t in targets.items()}, 0.0
+    for _ in range(rounds):
+        off = 0.0
+        for k in margins:
+            rest = _weighted(cells, {j: m for j, m in margins.items() if j != k}).groupBy(k).agg(F.sum(F.col("share") * F.col("weight")).alias("rest"))
+            miss = Observation()
+            joined = rest.join(margins[k], k).observe(miss, F.max(F.abs(F.col("factor") * F.col("rest") - F.col("aim"))).alias("most"))
+            margins[k] = stored(joined.select(k, "aim", F.when(F.col("rest") > 0, F.col("aim") / F.col("rest")).otherwise(0.0).alias("factor")), "margin")
+            off = max(off, miss.get["most"] or 0.0)
+        if off < close or abs(off - last) < close / 1000:
+            break
+        last = off
+    return _weighted(cells, margins)
+
+
+def calibrated(cells: DataFrame, budget: float) -> float:
+    """The scale at which min(1, scale * weight) of all tokens `n` meets the budget, or comes closest.
+
+    Each step solves for the cells below 1 and finds more that reach it, so the scale only grows.
+    """
+    scale = 0.0
+    while True:
+        full = F.col("weight") * scale >= 1
+        whole, part, least = cells.where("weight > 0 and n > 0").agg(
+            F.sum(F.when(full, F.col("n")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight") * F.col("n"))), F.min("weight")
+        ).first()
+        if not part:
+            return scale if least is None else max(scale, 1 / least)
+        better = (budget - whole) / part
+        if better <= scale * (1 + 1e-9):
+            return scale
+        scale = better
 
 
 def sample_mixture(
@@ -89,8 +154,8 @@ def sample_mixture(
     `targets` gives target shares by value for "source", "lang" or "topic";
     where it names none, they are the present shares to the power 0.5, which
     lifts rare values. `keep` is the token budget as a part of the input. Tokens
-    are counted as runs of one kind of character. Values under one percent of
-    the tokens, and nulls, count as "(other)", unless a target names them.
+    are counted as runs of one kind of character. Nulls count as "(other)"; a
+    target for "(other)" holds for all values that the targets do not name.
 
     The choice depends on the id and the seed alone, so repeated ids stay or go
     together when their cell is the same. Texts without tokens add nothing to
@@ -100,41 +165,45 @@ def sample_mixture(
     """
     spark = docs.sparkSession
     docs = id_and_text(docs, F.col(source_col).cast("string").alias("source"), F.col(lang_col).cast("string").alias("lang"), id_col=id_col, text_col=text_col)
-    centres = spark.sparkContext.broadcast(topic_centres(docs))
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = index_vectors()
         for batch in batches:
             for at, x, count in pooled(batch.column(1), vectors):
-                topic = (unit(x) @ centres.value.T).argmax(1)
+                held = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * SIZE), pa.array(unit(x).astype(np.float32).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(i).slice(at, len(x)) for i in (0, 2, 3)), pa.array([str(t) for t in topic], pa.string()), pa.array(count.astype(np.int64))],
-                    ["doc_id", "source", "lang", "topic", "n_tokens"],
+                    [*(batch.column(i).slice(at, len(x)) for i in (0, 2, 3)), pa.array(count.astype(np.int64)), held], ["doc_id", "source", "lang", "n_tokens", "x"]
                 )
 
-    rows = stored(docs.mapInArrow(placed, "doc_id long, source string, lang string, topic string, n_tokens long"), "mixture")
+    vectors = stored(docs.mapInArrow(pool, "doc_id long, source string, lang string, n_tokens long, x array<float>"), "text-vectors")
+    part = min(1.0, TOPIC_SAMPLE / max(1, vectors.count()))
+    centres = topic_centres(vectors.where("n_tokens > 0").where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) < int(part * 1_000_000)))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = (_rows(batch.column(4)) @ centres.T).argmax(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([str(t) for t in topic], pa.string()), batch.column(3)], ["doc_id", "source", "lang", "topic", "n_tokens"])
+
+    rows = stored(vectors.mapInArrow(placed, "doc_id long, source string, lang string, topic string, n_tokens long"), "mixture")
     total = rows.agg(F.sum("n_tokens")).first()[0] or 0
-    kinds, cells = ("source", "lang", "topic"), rows
+    kinds = ("source", "lang", "topic")
     wanted = {k: dict((targets or {}).get(k, {})) for k in kinds}
     for k in kinds:
-        large = rows.groupBy(k).agg(F.sum("n_tokens").alias("n")).where((F.col("n") >= MIN_SHARE * total) & F.col(k).isNotNull()).select(k).toArrow()[k].to_pylist()
-        named = sorted({*large, *wanted[k]})
-        cells = cells.withColumn(f"{k}_cell", F.when(F.col(k).isin(named), F.col(k)).otherwise(F.lit(OTHER)))
+        value = F.when(F.col(k).isin(list(wanted[k])), F.col(k)) if OTHER in wanted[k] else F.col(k)
+        rows = rows.withColumn(f"{k}_cell", F.coalesce(value, F.lit(OTHER)))
     names = [f"{k}_cell" for k in kinds]
-    table = cells.groupBy(*names).agg(F.sum("n_tokens").alias("n")).toArrow().to_pandas().sort_values(names)  # at most 101 values of a kind, and the targets'
-
-    values = [sorted(set(table[n])) for n in names]
-    at = tuple(table[n].map({v: i for i, v in enumerate(vs)}).to_numpy(int) for n, vs in zip(names, values, strict=True))
-    grid = np.zeros([len(v) for v in values])
-    grid[at] = table["n"].to_numpy(float)
-    aims = []
-    for axis, (k, vs) in enumerate(zip(kinds, values, strict=True)):
-        now = grid.sum(axis=tuple(a for a in range(3) if a != axis)) / max(total, 1)
-        aim = np.array([wanted[k].get(v, 0.0) for v in vs]) if wanted[k] else now**EVENNESS
-        aims.append(aim / max(aim.sum(), 1e-12))
-    n = grid[at]
-    weight = np.where(n > 0, rake(grid, aims)[at] * total / np.maximum(n, 1), 0.0)
-    table["weight"], table["probability"] = weight, calibrated(weight, n, keep * total)
-    chances = spark.createDataFrame([tuple(r) for r in table.drop(columns="n").to_numpy().tolist()], ", ".join([*(f"{c} string" for c in names), "weight double", "probability double"]))
+    cells = stored(rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).withColumn("share", F.col("n") / F.lit(float(max(total, 1)))), "cells")
+
+    aims = {}
+    for k, name in zip(kinds, names, strict=True):
+        aim = cells.groupBy(name).agg(F.pow(F.sum("share"), F.lit(EVENNESS)).alias("aim"))
+        if wanted[k]:
+            given = spark.createDataFrame([(v, float(x)) for v, x in wanted[k].items()], f"{name} string, given double")
+            aim = aim.join(F.broadcast(given), name, "left").select(name, F.coalesce("given", F.lit(0.0)).alias("aim"))
+        aim = stored(aim, "aims")
+        aims[name] = aim.withColumn("aim", F.col("aim") / F.lit(max(aim.agg(F.sum("aim")).first()[0] or 0.0, 1e-12)))
+
+    chances = stored(rake(cells, aims).select(*names, "n", F.when(F.col("n") > 0, F.col("weight")).otherwise(0.0).alias("weight")), "chances")
+    chances = chances.select(*names, "weight", F.least(F.lit(1.0), F.col("weight") * calibrated(chances, keep * total)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return cells.join(F.broadcast(chances), names).select("doc_id", *kinds, "n_tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled"))
+    return rows.join(chances, names).select("doc_id", *kinds, "n_tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled"))

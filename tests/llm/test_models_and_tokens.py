@@ -137,14 +137,31 @@ def test_quality_on_held_out_texts(spark):
     assert quality_model.score(docs, quality_model.train(docs.where("false"))).first().score == pytest.approx(0.5)
 
 
-def test_raking_meets_all_margins():
+@pytest.mark.parametrize("small", [0, mixing.SMALL])
+def test_raking_meets_all_margins(spark, small):
     cells = np.random.default_rng(1).random((5, 4, 3)) + 0.01
+    cells /= cells.sum()
     targets = [np.array([0.1, 0.2, 0.3, 0.3, 0.1]), np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.2, 0.3, 0.5])]
-    raked = mixing.rake(cells, targets)
+    table = spark.createDataFrame([(*map(int, at), float(x)) for at, x in np.ndenumerate(cells)], "a long, b long, c long, share double")
+    aims = {k: spark.createDataFrame([(i, float(x)) for i, x in enumerate(t)], f"{k} long, aim double") for k, t in zip("abc", targets, strict=True)}
+    raked = np.zeros(cells.shape)
+    for r in mixing.rake(table, aims, small=small).collect():
+        raked[r.a, r.b, r.c] = r.share * r.weight
     for axis, target in enumerate(targets):
         assert np.allclose(raked.sum(axis=tuple({0, 1, 2} - {axis})), target, atol=1e-5)
 
 
+def test_rare_sources_have_marginals_of_their_own(spark):
+    """One large source and a tail of small ones, all far below one percent: each is lifted by its own share."""
+    sizes = {"hot": 6000, **{f"tail{k}": 1 + 7 * (k % 3) for k in range(30)}}
+    names = [name for name, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, "ka lo mi ta", name, "en") for i, name in enumerate(names)], "doc_id long, text string, source string, lang string")
+    found = mixing.sample_mixture(docs, keep=0.2).groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("weight")).alias("n")).collect()
+    roots = {name: n**0.5 for name, n in sizes.items()}
+    total = sum(r.n for r in found)
+    assert {r.source: r.n / total for r in found} == pytest.approx({name: x / sum(roots.values()) for name, x in roots.items()}, rel=1e-4)
+
+
 def test_mixture_meets_budget_and_targets(spark):
     rng = random.Random(6)
     rows = [(i, speech(rng, ["ka", "lo"], 20), "big" if i % 10 else "small", ["de", "en"][i % 3 > 0]) for i in range(6000)]
