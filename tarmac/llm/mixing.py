@@ -23,7 +23,6 @@ from tarmac.llm.tables import id_and_text, stored
 from tarmac.llm.word_vectors import SIZE, index_vectors, pooled, unit
 
 TOPICS = 8
-TOPIC_SAMPLE = 5_000  # documents that the topic centres are fitted on, about
 STEPS = 1 << 20  # vectors are summed as whole numbers of 1 / STEPS, so that sums do not depend on their order
 SMALL = 200_000  # cells; so many are raked in one process, more by Spark aggregations, with the same result
 OTHER = "(other)"
@@ -176,8 +175,7 @@ def sample_mixture(
                 )
 
     vectors = stored(docs.mapInArrow(pool, "doc_id long, source string, lang string, n_tokens long, x array<float>"), "text-vectors")
-    part = min(1.0, TOPIC_SAMPLE / max(1, vectors.count()))
-    centres = topic_centres(vectors.where("n_tokens > 0").where(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) < int(part * 1_000_000)))
+    centres = topic_centres(vectors.where("n_tokens > 0"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

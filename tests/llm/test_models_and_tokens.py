@@ -162,6 +162,14 @@ def test_rare_sources_have_marginals_of_their_own(spark):
     assert {r.source: r.n / total for r in found} == pytest.approx({name: x / sum(roots.values()) for name, x in roots.items()}, rel=1e-4)
 
 
+def test_topics_are_fitted_on_all_vectors(spark):
+    """The centres are a fixed point of k-means over every row of a table larger than any sample."""
+    x = mixing.unit(np.random.default_rng(4).normal(size=(12_000, mixing.SIZE)) + 3 * np.eye(mixing.SIZE)[np.arange(12_000) % 2]).astype(np.float32)
+    centres = mixing.topic_centres(spark.createDataFrame([(r.tolist(),) for r in x], "x array<float>"), topics=2, rounds=100)
+    nearest = (x @ centres.T).argmax(1)
+    assert np.allclose(centres, mixing.unit(np.stack([x[nearest == k].sum(0) for k in range(2)])), atol=1e-5)
+
+
 def test_mixture_meets_budget_and_targets(spark):
     rng = random.Random(6)
     rows = [(i, speech(rng, ["ka", "lo"], 20), "big" if i % 10 else "small", ["de", "en"][i % 3 > 0]) for i in range(6000)]
