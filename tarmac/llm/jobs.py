@@ -6,10 +6,12 @@ operators return them in full.
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, exact_dedup, language, line_dedup, long_repeats, mixing, near_dedup, quality_model, quality_rules, token_files
+from tarmac.llm import bpe, exact_dedup, language, line_dedup, long_repeats, mixing, near_dedup, quality_model, quality_rules, ranked_search, secret_scan, token_files
 from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_table
 
@@ -76,3 +78,37 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     folder = new_work_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, root, "documents"), folder)
     return token_files.read_token_index(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def secrets_by_document(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live.
+
+    A source stands for an owner, and each of its documents for a repository. Spans
+    are kind:start:end; base_sha256 leaves out the opaque strings, which are listed
+    only where few sources have them.
+    """
+    found = secret_scan.find_secrets(read_table(spark, root, "documents"), F.col("source"), F.col("doc_id"))
+
+    def spans(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(spans(F.filter("secrets", lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"),
+        spans(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 best documents for the text of each benchmark item: item_id, rank, doc_id, score."""
+    return ranked_search.best_documents(read_table(spark, root, "benchmark"), read_table(spark, root, "documents"))
+
+
+def reference_statements() -> dict[str, str]:
+    """SQL that states what a job returns, by the job's name."""
+    return {"ranked_documents": resources.files("tarmac.llm").joinpath("ranked_documents.sql").read_text()}
