@@ -13,7 +13,9 @@ from tarmac.operators import sync as S
 from tarmac.operators.dedup import keep_first, merge_keep_existing as merge_keep_existing_op
 from tarmac.plans.common import output_store
 from tarmac.schemas import CARRIERS, FLIGHT_MASTER_COLUMNS, POLL_ROW_COLUMNS, sighting_order
+from tarmac.session import new_work_dir
 from tarmac.sources.tables import read_table
+from tarmac.streaming.due_links import read_due_links, start_due_links
 
 # End of the stored collection window: sightings run to 2025-10-31, so every
 # flight is due for its details by this time.
@@ -112,3 +114,12 @@ def collection_coverage(spark: SparkSession, root: str, carriers=CARRIERS) -> Da
     return coverage.collection_coverage(
         _polls(spark, root), read_table(spark, root, "detail_pages"), read_table(spark, root, "flight_details"), carriers
     )
+
+
+def due_link_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The detail fetch's work list, given out link by link from the stored polls and pages read as streams."""
+    work, root = new_work_dir(spark, "due_links"), root.rstrip("/")
+    # Patterns: one file and a folder of parts both load.
+    query = start_due_links(spark, f"{root}/[p]oll_rows.parquet", f"{root}/[d]etail_pages.parquet", f"{work}/links", f"{work}/checkpoint")
+    query.awaitTermination()
+    return read_due_links(spark, f"{work}/links")
