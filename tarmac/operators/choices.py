@@ -80,22 +80,30 @@ def past_delay_risk(delays: DataFrame, min_flights: int = 3, lag_days: int = 2)
     )
 
 
-def _minute(t: Column) -> Column:
+def utc_minute(t: Column) -> Column:
     """Minutes since 1970 of a naive time, whatever the session's time zone."""
     return F.unix_date(t.cast("date")).cast("long") * 1440 + F.hour(t) * 60 + F.minute(t)
 
 
-def scheduled_flights(details: DataFrame, zones: DataFrame) -> DataFrame:
-    """Finished flights with both airports, planned take-off and landing (UTC minutes) and both delays."""
+def planned_flights(details: DataFrame, zones: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Finished flights, one row per link: flight_delays() with planned take-off and
+    landing in UTC as ``takes_off`` and ``touches_down``, null where unknown."""
     local = ("departure_date", "departure_timezone", "arrival_date", "arrive_timezone", "departure_time_estimate", "landing_time_estimate")
-    d = flight_delays(drop_unfinished(details), keep=local)
+    d = flight_delays(drop_unfinished(details), keep=(*local, *keep))
     d = attach_offsets(d, zones, "departure_airport_code", "departure_timezone", "dep_offset")
     d = attach_offsets(d, zones, "arrival_airport_code", "arrive_timezone", "arr_offset")
-    return d.select(
+    takes_off = local_to_utc(F.col("departure_date"), F.col("departure_time_estimate"), F.col("dep_offset"))
+    touches_down = local_to_utc(F.col("arrival_date"), F.col("landing_time_estimate"), F.col("arr_offset"))
+    return d.withColumns({"takes_off": takes_off, "touches_down": touches_down}).drop(*local, "dep_offset", "arr_offset")
+
+
+def scheduled_flights(details: DataFrame, zones: DataFrame) -> DataFrame:
+    """Finished flights with both airports, planned take-off and landing (UTC minutes) and both delays."""
+    return planned_flights(details, zones).select(
         F.col("departure_airport_code").alias("origin"),
         F.col("arrival_airport_code").alias("destination"),
-        _minute(local_to_utc(F.col("departure_date"), F.col("departure_time_estimate"), F.col("dep_offset"))).alias("leaves"),
-        _minute(local_to_utc(F.col("arrival_date"), F.col("landing_time_estimate"), F.col("arr_offset"))).alias("lands"),
+        utc_minute(F.col("takes_off")).alias("leaves"),
+        utc_minute(F.col("touches_down")).alias("lands"),
         F.col("departure_delay_min").alias("leaves_late"),
         F.col("arrival_delay_min").alias("lands_late"),
     ).dropna()

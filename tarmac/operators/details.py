@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.functions.html_tree import parse_html, text_of
+from tarmac.functions.html_tree import Element, parse_html, text_of
 from tarmac.functions.text import split_time_zone, strip
 from tarmac.schemas import DETAIL_FIELDS
 
@@ -60,7 +60,12 @@ def _first_text(parent, tag, cls):
     return text_of(parent.find(tag, cls=cls))
 
 
-def read_detail_page(html: str | None) -> dict:
+def page_layout(doc: Element) -> str:
+    """The distinct class names of a page's elements, in code point order."""
+    return " ".join(sorted({name for element in doc.iter() for name in element.classes()}))
+
+
+def read_detail_page(html: str | None, with_layout: bool = False) -> dict:
     """Raw texts of one detail page at the positions the site uses."""
     doc = parse_html(html)
     ready = doc.find(cls=READY_CLASS) is not None
@@ -109,27 +114,47 @@ def read_detail_page(html: str | None) -> dict:
         "departure_date": _first_text(doc, "span", "flightPageSummaryDepartureDay"),
         "arrival_date": _first_text(doc, "span", "flightPageSummaryArrivalDay"),
         "blocks": blocks,
+        "layout": page_layout(doc) if with_layout else None,
     }
 
 
-def parse_detail_pages(pages: DataFrame) -> DataFrame:
-    """One row per stored page: its key and the raw texts of :func:`read_detail_page`."""
+def parse_detail_pages(pages: DataFrame, with_layout: bool = False) -> DataFrame:
+    """One row per stored page: its key, the raw texts of :func:`read_detail_page`, and its layout if wanted."""
+    fields = RAW_FIELDS + [("layout", T.StringType(), pa.string())] * with_layout
     schema = T.StructType(
         [T.StructField("link", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType())]
-        + [T.StructField(n, t) for n, t, _ in RAW_FIELDS]
+        + [T.StructField(n, t) for n, t, _ in fields]
     )
 
     def run(batches):
         for b in batches:
-            parsed = [read_detail_page(h) for h in b.column("html").to_pylist()]
+            parsed = [read_detail_page(h, with_layout) for h in b.column("html").to_pylist()]
             arrays = [b.column("link"), b.column("fetched_at")]
-            for name, _, at in RAW_FIELDS:
+            for name, _, at in fields:
                 arrays.append(pa.array([p[name] for p in parsed], at))
             yield pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
 
     return pages.select("link", "fetched_at", "html").mapInArrow(run, schema)
 
 
+def layout_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
+    """Per page layout and field: its pages, those that give nothing for the field, and
+    the first and last time it was fetched.
+
+    ``parsed`` has layouts. Null and white space are nothing; a page that is not ready
+    gives nothing at all. All fields are counted in one aggregation per layout and
+    become rows afterwards.
+    """
+    pages = detail_times(parsed).withColumns(summary_columns())
+    empty = [F.count_if(~F.col("ready") | F.col(c).isNull() | (strip(c) == "")).alias(c) for c in fields]
+    layouts = pages.groupBy("layout").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"), *empty
+    )
+    return layouts.unpivot(["layout", "pages", "first_fetched_at", "last_fetched_at"], fields, "field", "empty_pages").select(
+        "layout", "field", "pages", "empty_pages", "first_fetched_at", "last_fetched_at"
+    )
+
+
 def _nbsp_to_space(c: Column) -> Column:
     return F.translate(c, "\u00a0", " ")
 

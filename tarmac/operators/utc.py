@@ -93,3 +93,40 @@ def flights_utc(details: DataFrame, zones: DataFrame) -> DataFrame:
         local_to_utc(F.col("arrival_date"), F.col("landing_time_actual"), arr).alias("arrive_time_actual_utc"),
         local_to_utc(F.col("arrival_date"), F.col("landing_time_estimate"), arr).alias("arrive_time_estimate_utc"),
     )
+
+
+# A link's planned take-off in UTC: .../history/20251005/0810Z/...
+PLANNED_UTC = r"/history/([0-9]{8})/([0-9]{2})([0-9]{2})Z/"
+LEAST_OFFSET, MOST_OFFSET = -720, 840
+
+
+def seen_offsets(details: DataFrame) -> DataFrame:
+    """UTC offsets that flights show, by departure airport and zone.
+
+    A flight's offset is its planned local take-off minus the planned UTC time in its
+    link, to the nearest quarter of an hour. Returns airport_code, zone, flights, the
+    most frequent offset (of equally frequent ones the smallest) as seen_offset_min, and
+    agreeing, the number of flights with it. Flights without a valid offset do not count.
+    """
+    one = any_row_per_key(details.select("link", "departure_airport_code", "departure_timezone", "departure_date", "departure_time_estimate"), ["link"])
+    clock = F.concat_ws(":", F.regexp_extract("link", PLANNED_UTC, 2), F.regexp_extract("link", PLANNED_UTC, 3))
+    utc_day = F.try_to_date(F.nullif(F.regexp_extract("link", PLANNED_UTC, 1), F.lit("")), "yyyyMMdd")
+    days = F.datediff(parse_chinese_date("departure_date"), utc_day)
+    minutes = days * 1440 + clock_minutes("departure_time_estimate") - clock_minutes(clock)
+    offset = (F.round(minutes / 15) * 15).cast("int")
+    counted = (
+        one.select(F.col("departure_airport_code").alias("airport_code"), F.col("departure_timezone").alias("zone"), offset.alias("offset"))
+        .where(F.col("offset").between(LEAST_OFFSET, MOST_OFFSET))
+        .groupBy("airport_code", "zone", "offset")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    most = F.struct("n", -F.col("offset"))
+    return counted.groupBy("airport_code", "zone").agg(F.max_by("offset", most).alias("seen_offset_min"), F.sum("n").alias("flights"), F.max("n").alias("agreeing"))
+
+
+def infer_zones(known: DataFrame, details: DataFrame) -> DataFrame:
+    """Each (airport_code, zone, offset_min) of ``known`` beside the offset that flights show there."""
+    seen = seen_offsets(details).withColumnsRenamed({"airport_code": "__code", "zone": "__zone"})
+    same = F.col("airport_code").eqNullSafe(F.col("__code")) & (F.col("zone") == F.col("__zone"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("flights", "agreeing")]
+    return known.join(seen, same, "left").select("airport_code", "zone", F.col("offset_min").alias("known_offset_min"), "seen_offset_min", *counts)

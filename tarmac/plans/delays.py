@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import choices
+from tarmac.operators import choices, journeys, summaries, timetable
 from tarmac.operators import delays as D
 from tarmac.operators.dedup import any_row_per_key, keep_first
 from tarmac.operators.details import drop_unfinished
+from tarmac.plans.common import as_date, output_store
 from tarmac.schemas import CARRIERS, sighting_order
+from tarmac.sources.partitions import partition_publish
 from tarmac.sources.tables import read_table
 
 
@@ -105,3 +107,40 @@ def connection_risk(spark: SparkSession, root: str, min_layover: int = 60, max_l
     """For travellers: how often a late first flight breaks a one-stop journey."""
     flights = choices.scheduled_flights(read_table(spark, root, "flight_details"), read_table(spark, root, "zone_offsets"))
     return choices.connection_risk(flights, min_layover, max_layover)
+
+
+def schedule_history(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each flight number kept its route, aircraft and take-off time."""
+    return timetable.schedule_history(read_table(spark, root, "flight_details"))
+
+
+def disruption_episodes(spark: SparkSession, root: str, min_late: int = 2) -> DataFrame:
+    """For operators: unbroken stretches of hours in which many flights at an airport ran late."""
+    flights = choices.planned_flights(read_table(spark, root, "flight_details"), read_table(spark, root, "zone_offsets"))
+    return timetable.disruption_episodes(flights, min_late)
+
+
+def journey_search(spark: SparkSession, root: str, max_flights: int = 3, min_layover: int = 60, max_layover: int = 240) -> DataFrame:
+    """For travellers: the journey of up to three flights that is least likely to run late, per day and pair of airports."""
+    store = output_store(spark, root, "journey_search")
+    details = store.read("flight_details")
+    # Written once, since the search goes back to the flights for each leg.
+    flights = store.replace("planned_flights", choices.planned_flights(details, store.read("zone_offsets"), keep=("dt",)))
+    return journeys.journey_search(flights, D.delay_rate_by_flight(D.flight_delays(details)), max_flights, min_layover, max_layover)
+
+
+def summarize_days(details: DataFrame, path: str) -> None:
+    """Write one delay summary per day and carrier under ``path``, replacing those of the days in ``details``."""
+    partition_publish(summaries.daily_delay_summaries(D.flight_delays(details, keep=("dt",))), path)
+
+
+def period_quantiles(spark: SparkSession, path: str, from_day, to_day) -> DataFrame:
+    """How late typical, bad and very bad flights arrived from one day to another, from the stored summaries alone."""
+    return summaries.delay_quantiles(spark.read.parquet(path).where(F.col("dt").between(as_date(from_day), as_date(to_day))))
+
+
+def delay_quantiles(spark: SparkSession, root: str, from_day="2025-09-01", to_day="2025-09-30") -> DataFrame:
+    """For operators and insurers: arrival delay quantiles per carrier and overall in a period."""
+    path = f"{output_store(spark, root, 'delay_quantiles').root}/daily"
+    summarize_days(read_table(spark, root, "flight_details"), path)
+    return period_quantiles(spark, path, from_day, to_day)

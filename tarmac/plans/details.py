@@ -117,7 +117,6 @@ def details_merge(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return merge_details(output_store(spark, root, "details_merge"), run_date).select(*DETAIL_COLUMNS)
 
 
-
 def recover_unlisted(store: TableStore, carriers=CARRIERS) -> DataFrame:
     """Add flights that no listing shows, but whose pages are stored, to the stored details.
 
@@ -145,3 +144,9 @@ def recover_unlisted(store: TableStore, carriers=CARRIERS) -> DataFrame:
 def unlisted_details(spark: SparkSession, root: str) -> DataFrame:
     """Details of flights that the listings missed, recovered from their stored pages."""
     return recover_unlisted(output_store(spark, root, "unlisted_details"))
+
+
+def page_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored detail pages by layout, and how many lack each field, so that a change of the site shows."""
+    parsed = X.parse_detail_pages(read_table(spark, root, "detail_pages"), with_layout=True)
+    return X.layout_fields(parsed, SUMMARY_COLUMNS + TIME_OUTPUT_COLUMNS)

@@ -90,3 +90,16 @@ def convert_details(store: TableStore) -> DataFrame:
 def flights_utc(spark: SparkSession, root: str) -> DataFrame:
     """Finished flights with UTC take-off and landing times, merged into the stored UTC table."""
     return convert_details(output_store(spark, root, "flights_utc"))
+
+
+def zone_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Each zone shown at an airport with its known offset and the one that flights show.
+
+    Offsets of pairs that the zone table lacks are added to the stored zone table.
+    """
+    store = output_store(spark, root, "zone_inference")
+    found = store.replace("zone_inference", U.infer_zones(timezone_lookup(spark, root), store.read("flight_details")))
+    new = found.where("known_offset_min is null and seen_offset_min is not null and airport_code is not null")
+    new = new.select(F.col("zone").alias("abbr"), "airport_code", F.col("seen_offset_min").alias("offset_min"))
+    store.replace("zone_offsets", store.read("zone_offsets").select("abbr", "airport_code", "offset_min").unionByName(new))
+    return found
