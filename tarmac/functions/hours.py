@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarmac.functions.text import strip
 
@@ -102,3 +103,17 @@ def normalize_hours(c: Column | str) -> Column:
         .when(entries.isNull() | (F.size(entries) == 0), F.lit(0.0))
         .otherwise(list_hours(entries))
     )
+
+
+def hours_of_number(c: Column | str) -> Column:
+    """Weekly hours saved as a number; 0 for null, NaN and negative ones."""
+    x = _c(c).cast("double")
+    return F.when(x.isNotNull() & ~F.isnan(x) & (x > 0), x).otherwise(F.lit(0.0))
+
+
+def normalized_hours(df: DataFrame, column: str) -> Column:
+    """Weekly hours of a column of saved opening hours, which may hold texts, lists of weekday texts, or numbers."""
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.ArrayType):
+        return list_hours(column)
+    return hours_of_number(column) if isinstance(kind, T.NumericType) else normalize_hours(column)

@@ -48,9 +48,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def _address(r: Column) -> Column:
-    formatted = r["formatted_address"]
-    adr = unescape_html(F.regexp_replace(r["adr_address"], r"<[^>]*>", ""))
-    return F.when(formatted.isNotNull() & (formatted != F.lit("")), formatted).otherwise(adr)
+    formatted = F.nullif(r["formatted_address"], F.lit(""))
+    # Spark runs Python functions for every row, whatever stands around them, so only fallbacks get a text.
+    adr = F.when(formatted.isNull(), F.regexp_replace(r["adr_address"], r"<[^>]*>", ""))
+    return F.coalesce(formatted, unescape_html(adr))
 
 
 def place_flatten(responses: DataFrame) -> DataFrame:
@@ -86,6 +87,14 @@ def review_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def positional_records(batches: DataFrame, records: str, columns: list[str]) -> DataFrame:
+    """One row per record of an array of arrays, named by position: the first value goes
+    to the first of ``columns``. Missing values are null, surplus ones are left out; the
+    other columns of ``batches`` stay."""
+    rows = batches.withColumn("__record", F.explode(records)).drop(records)
+    return rows.select(*[c for c in rows.columns if c != "__record"], *(F.get("__record", F.lit(i)).alias(c) for i, c in enumerate(columns)))
+
+
 def place_enrich(requests: DataFrame, places: DataFrame) -> DataFrame:
     """Every request row with the details of its place. A missing ID (null,
     '' or 'nan') or an ID without details keeps the requested name; a missing

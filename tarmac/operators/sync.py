@@ -40,6 +40,11 @@ def pending_links(polls: DataFrame, details: DataFrame, as_of: Column, carriers=
     )
 
 
+def newly_synced(polls: DataFrame, details: DataFrame) -> DataFrame:
+    """Sightings whose link has a detail row but whose flag does not say so yet."""
+    return polls.where(~F.col("sync").eqNullSafe(F.lit(1))).join(details.select("link"), "link", "left_semi")
+
+
 def mark_synced(polls: DataFrame, details: DataFrame) -> DataFrame:
     """Every sighting, with sync = 1 where its link has a detail row."""
     done = details.select(F.col("link").alias("__l")).filter(F.col("__l").isNotNull()).distinct()

@@ -11,9 +11,9 @@ from tarmac.operators import coverage
 from tarmac.operators import master as M
 from tarmac.operators import sync as S
 from tarmac.operators.dedup import keep_first, merge_keep_existing as merge_keep_existing_op
-from tarmac.plans.common import output_store
-from tarmac.schemas import CARRIERS, FLIGHT_MASTER_COLUMNS, POLL_ROW_COLUMNS, sighting_order
+from tarmac.schemas import CARRIERS, FLIGHT_MASTER_COLUMNS, POLL_ROW_COLUMNS, POLL_ROW_SCHEMA, sighting_order
 from tarmac.session import new_work_dir
+from tarmac.sources.slices import publish_leftovers, rewrite_slices, slices_complete, write_slices
 from tarmac.sources.tables import read_table
 from tarmac.streaming.due_links import read_due_links, start_due_links
 
@@ -48,11 +48,25 @@ def pending_links(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     )
 
 
+def sync_slices(spark: SparkSession, path: str, polls: DataFrame, details: DataFrame) -> DataFrame:
+    """Set sync on the sightings in the slices at ``path`` whose link has details.
+
+    ``polls`` seeds the slices until a first write has finished. Later runs rewrite
+    only the slices in which a flag changes.
+    """
+    publish_leftovers(spark, path)
+    if slices_complete(spark, path):
+        stored = spark.read.schema(POLL_ROW_SCHEMA).parquet(path)
+        rewrite_slices(spark, S.mark_synced(stored, details), S.newly_synced(stored, details), path, POLL_ROW_COLUMNS)
+    else:
+        write_slices(S.mark_synced(polls, details), path, POLL_ROW_COLUMNS)
+    return spark.read.schema(POLL_ROW_SCHEMA).parquet(path).select(*POLL_ROW_COLUMNS)
+
+
 def mark_synced(spark: SparkSession, root: str) -> DataFrame:
     """Set sync on sightings whose link has details and write the slices back."""
-    out = S.mark_synced(_polls(spark, root), read_table(spark, root, "flight_details"))
-    store = output_store(spark, root, "mark_synced")
-    return store.replace("poll_rows", out, partition_by=["dt", "corp"]).select(*POLL_ROW_COLUMNS)
+    slices = f"{new_work_dir(spark, 'mark_synced')}/poll_rows"
+    return sync_slices(spark, slices, _polls(spark, root), read_table(spark, root, "flight_details"))
 
 
 def stack_endpoints(spark: SparkSession, root: str) -> DataFrame:

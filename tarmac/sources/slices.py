@@ -46,21 +46,20 @@ def days_of(slices: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _written(df: DataFrame, path: str, mode: str, **options: str) -> None:
-    rows = df.select(*STORED_SLICE_COLUMNS).hint("rebalance", *SLICE_PARTITIONS)
-    rows.write.mode(mode).options(**options).partitionBy(*SLICE_PARTITIONS).parquet(path)
+    df.hint("rebalance", *SLICE_PARTITIONS).write.mode(mode).options(**options).partitionBy(*SLICE_PARTITIONS).parquet(path)
 
 
 def append_slices(df: DataFrame, path: str) -> None:
     """Append rows to the slices, partitioned by day and carrier."""
-    _written(df, path, "append")
+    _written(df.select(*STORED_SLICE_COLUMNS), path, "append")
 
 
-def write_slices(df: DataFrame, path: str) -> None:
+def write_slices(df: DataFrame, path: str, columns: list[str] = STORED_SLICE_COLUMNS) -> None:
     """Write the first slices, over what a failed first write may have left."""
-    _written(df, path, "overwrite", partitionOverwriteMode="static")
+    _written(df.select(*columns), path, "overwrite", partitionOverwriteMode="static")
 
 
-def rewrite_slices(spark: SparkSession, merged: DataFrame, changed: DataFrame, path: str) -> None:
+def rewrite_slices(spark: SparkSession, merged: DataFrame, changed: DataFrame, path: str, columns: list[str] = STORED_SLICE_COLUMNS) -> None:
     """Replace the (dt, corp) slices listed in ``changed`` with their rows of
     ``merged``; every other slice is left as it is.
 
@@ -72,7 +71,7 @@ def rewrite_slices(spark: SparkSession, merged: DataFrame, changed: DataFrame, p
     """
     rows = merged.join(changed.select(*SLICE_PARTITIONS).distinct(), SLICE_PARTITIONS, "left_semi")
     staged = f"{path}-staged/{uuid.uuid4().hex}"
-    rows.select(*STORED_SLICE_COLUMNS).write.mode("errorifexists").parquet(staged)
+    rows.select(*columns).write.mode("errorifexists").parquet(staged)
     _publish(spark, staged, path)
     delete_own_path(spark, staged)
 

@@ -101,3 +101,14 @@ def test_place_enrich_keeps_requested_names(spark):
     assert by[("A", None)].name == "A" and by[("B", None)].address is None
     assert by[("C", "no-such-id")].name == "C" and by[("C", "no-such-id")].rating is None
     assert by[("D", known)].name == places.filter(F.col("place_id") == known).first().name
+
+
+def test_hours_saved_as_numbers_and_lists(spark):
+    df = spark.createDataFrame([(40.5, 3, ["星期一: 09:00-10:00"], "0"), (-1.0, None, [], "['星期一: 09:00-10:00']"), (float("nan"), 0, ["x"], None)], "d double, i int, a array<string>, t string")
+    found = df.select(*(H.normalized_hours(df, c).alias(c) for c in df.columns)).collect()
+    assert [tuple(r) for r in found] == [(40.5, 3.0, 1.0, 0.0), (0.0, 0.0, 0.0, 1.0), (0.0, 0.0, 0.0, 0.0)]
+
+
+def test_records_by_position(spark):
+    df = spark.createDataFrame([(1, [["a", "b", "c"], ["d"], []]), (2, None), (3, [])], "batch int, records array<array<string>>")
+    assert [tuple(r) for r in P.positional_records(df, "records", ["x", "y"]).collect()] == [(1, "a", "b"), (1, "d", None), (1, None, None)]

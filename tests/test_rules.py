@@ -10,7 +10,7 @@ from tarmac.functions.dates import crawl_time, truncated
 from tarmac.functions.hours import normalize_hours
 from tarmac.operators import sync
 from tarmac.operators.utc import local_to_utc, numeric_zone_offset
-from tarmac.plans import listing, master
+from tarmac.plans import listing, master, sightings
 from tarmac.sources import slices as S
 from tests.conftest import data_dir
 
@@ -129,3 +129,22 @@ def test_master_as_of(spark):
     assert bag(master.master_as_of(spark, root, "2025-01-01")) == bag(stored.select(*last.columns))
     middle = master.master_as_of(spark, root)
     assert stored.count() < middle.count() < last.count() and middle.exceptAll(last).count() == 0
+
+
+def test_only_slices_with_changed_flags_are_rewritten(spark, tmp_path):
+    root, path = data_dir("sf0.01"), str(tmp_path / "slices")
+    polls, details = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("poll_rows", "flight_details"))
+    files = lambda: {str(f) for f in (tmp_path / "slices").glob("*/*/*.parquet")}
+    bag = lambda df: sorted(map(repr, df.select(*polls.columns).collect()))
+    late = details.where("dt = '2025-10-10'")
+    sightings.sync_slices(spark, path, polls, details.where("dt != '2025-10-10'"))
+    before = files()
+    found = bag(sightings.sync_slices(spark, path, polls, details))
+    assert found == bag(sightings.mark_synced(spark, root))
+    rewritten = before - files()
+    open_rows = polls.where("sync = 0").join(late, "link", "left_semi").join(details.where("dt != '2025-10-10'"), "link", "left_anti")
+    assert 0 < len(rewritten) < len(before)
+    assert {tuple(f.split("/")[-3:-1]) for f in rewritten} == {(f"dt={r.dt}", f"corp={r.corp}") for r in open_rows.collect()}
+    now = files()
+    sightings.sync_slices(spark, path, polls, details)
+    assert files() == now

@@ -135,3 +135,11 @@ def test_csv_scan_keeps_texts_that_only_look_like_numbers(spark, tmp_path):
     found = C.csv_scan(spark, str(tmp_path / "t.csv"))
     assert [t for _, t in found.dtypes] == ["string", "string", "double", "double"]
     assert sorted(r.seat for r in found.collect()) == ["12D", "7F"]
+
+
+def test_csv_columns_go_by_name(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("\ufeffb,more,a\n2,x,one\n,y,\"\"\n", encoding="utf-8")
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType())])
+    assert [tuple(r) for r in C.csv_read(spark, str(tmp_path), schema).collect()] == [("one", 2), ("", None)]
+    with pytest.raises(ValueError, match="missing"):
+        C.csv_read(spark, str(tmp_path), schema.add("c", "string"))
