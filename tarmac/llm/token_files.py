@@ -37,9 +37,10 @@ END_ID = 2
 RECORDS_PER_FILE = 20_000
 NO_ID = -(2**63)
 _HEAD, _CHECK, _LEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
-_CACHED_PARTS = 1_000_000
+_CACHED_BYTES, _ENTRY_BYTES = 200_000_000, 200
 _JOINED_PARTS = 500
-_SPACE_LETTER = byte_letters()[0x20]
+# White space at a part's ends that may belong together with that of its neighbours; "\n" alone is sound.
+_ODD_ENDS = re.compile(r"\A(?:\n(?=\s)|(?!\n)\s|\Z)|\s\Z")
 INDEX_COLUMNS = "file string, doc_id long, offset long, length long, start_in_file long, n_tokens long, ids_crc32 long"
 
 
@@ -80,52 +81,62 @@ def ids_of(payload: bytes) -> tuple[int, np.ndarray]:
 class TextEncoder:
     """Encodes texts with a byte-level vocabulary of the tokenizers library.
 
-    Such vocabularies never join text across a space that a visible character
-    follows. Texts are cut there, and the library sees each distinct part once
-    while the cache holds it. Parts with no further space go to the library many
-    at a time: each token that begins with a space then starts the next part.
+    Such vocabularies never join text across a space or line break between visible
+    characters. Texts are cut there, and the library sees each distinct part once while
+    the cache holds it, many at a time: each token that begins with a space or line
+    break then starts the next part. Texts with longer runs of white space, or with
+    special tokens, go to the library as they are.
     """
 
-    cut = re.compile(r" (?=\S)")
-
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
         size = self.library.get_vocab_size()
         self.width = 2 if size <= 1 << 16 else 4
-        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith(_SPACE_LETTER) for i in range(size)])
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        letters = byte_letters()
+        self.begins = np.array([(self.library.id_to_token(i) or "").startswith((letters[0x20], letters[0x0A])) for i in range(size)])
         self.heads: dict[str, bytes] = {}  # what stands before a text's first cut
-        self.parts: dict[str, bytes] = {}  # what stands behind a cut, without the space
+        self.parts: dict[str, bytes] = {}  # what stands behind a cut: without the space, with the line break
+        self.held = 0  # about the bytes in both
 
     def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         for found in self.library.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(found.ids, f"<u{self.width}")
 
-    def _learn_heads(self, heads: list[str]) -> None:
-        self.heads.update(zip(heads, (ids.tobytes() for ids in self._ids(heads)), strict=True))
-
     def _learn_parts(self, parts: list[str]) -> None:
-        single = [p for p in parts if " " not in p]
-        groups = [single[at : at + _JOINED_PARTS] for at in range(0, len(single), _JOINED_PARTS)]
-        for group, ids in zip(groups, self._ids(["".join([" " + p for p in g]) for g in groups]), strict=True):
-            bounds = [*(np.flatnonzero(self.spaced[ids]) * self.width).tolist(), len(ids) * self.width]
+        groups = [parts[at : at + _JOINED_PARTS] for at in range(0, len(parts), _JOINED_PARTS)]
+        for group, ids in zip(groups, self._ids(["".join([p if p[0] == "\n" else " " + p for p in g]) for g in groups]), strict=True):
+            bounds = [*(np.flatnonzero(self.begins[ids]) * self.width).tolist(), len(ids) * self.width]
             data = ids.tobytes()
             self.parts.update(zip(group, (data[a:b] for a, b in pairwise(bounds)), strict=True))
-        others = [p for p in parts if " " in p]
-        self.parts.update(zip(others, (ids.tobytes() for ids in self._ids([" " + p for p in others])), strict=True))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, little-endian, `width` bytes each."""
-        cut = [self.cut.split(text) for text in texts]
-        heads = [of_text.pop(0) for of_text in cut]
-        for wanted, cache, learn in ((set(heads), self.heads, self._learn_heads), (set().union(*cut), self.parts, self._learn_parts)):
-            missing = wanted.difference(cache)
-            if len(cache) + len(missing) > _CACHED_PARTS:
-                cache.clear()
-                missing = wanted
-            learn(list(missing))
-        return [self.heads[head] + b"".join(map(self.parts.__getitem__, of_text)) for head, of_text in zip(heads, cut, strict=True)]
+        cut = [text.replace("\n", " \n").split(" ") for text in texts]
+        heads = [parts.pop(0) for parts in cut]
+        wanted, wanted_heads = set().union(*cut), set(heads)
+        if self.held > _CACHED_BYTES:
+            self.heads, self.parts, self.held = {}, {}, 0
+        missing = wanted.difference(self.parts)
+        odd = set(filter(_ODD_ENDS.search, missing)) - {"\n"}
+        missing -= odd
+        self._learn_parts(list(missing))
+        missing_heads = [h for h in wanted_heads.difference(self.heads) if not _ODD_ENDS.search(h)]
+        self.heads.update(zip(missing_heads, (ids.tobytes() for ids in self._ids(missing_heads)), strict=True))
+        self.held += sum(map(len, missing)) + sum(map(len, missing_heads)) + _ENTRY_BYTES * (len(missing) + len(missing_heads))
+
+        out, whole = [], []
+        for text, head, parts in zip(texts, heads, cut, strict=True):
+            if head not in self.heads or text[-1] == "\n" or any(token in text for token in self.special) or "\n\n\n" in text or "\n\n " in text or odd and not odd.isdisjoint(parts):
+                whole.append(len(out))
+                out.append(b"")
+            else:
+                out.append(self.heads[head] + b"".join(map(self.parts.__getitem__, parts)))
+        for i, ids in zip(whole, self._ids([texts[i] for i in whole]), strict=True):
+            out[i] = ids.tobytes()
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -83,6 +83,16 @@ def test_token_files_round_trip(spark, texts, tmp_path):
         assert token_files.ids_of(payload)[1].tolist() == ids[i]
 
 
+def test_cut_texts_encode_as_whole_ones():
+    """Words, white space and special tokens in any order, also when most parts are known already."""
+    rng, encoder = random.Random(1), token_files.text_encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.BYTE_FILE))
+    bits = ["a", "b", "The", "é", ".", "12", "'s", "日本", "<|endoftext|>", *[" ", "\n"] * 3, "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000"]
+    for _ in range(60):
+        made = ["".join(rng.choices(bits, k=rng.randrange(9))) for _ in range(200)]
+        for text, ids in zip(made, encoder.encode_batch(made), strict=True):
+            assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == encoder.library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_damaged_records_are_refused():
     record = bytearray(token_files.framed(b"some payload") + b"\n")
     assert token_files.read_record(record, 0) == (b"some payload", len(record))
