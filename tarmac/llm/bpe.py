@@ -15,21 +15,25 @@ import codecs
 import hashlib
 import json
 import os
+import re
+import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from tarmac.llm.tables import id_and_text
 
 WORD_FILE = "word_bpe_49k.json"
-_CACHED_WORDS = 600_000
+_CACHED_PAIRS = 600_000
+_CACHED_BYTES, _ENTRY_BYTES = 150_000_000, 200
 
 
 def byte_letters() -> list[str]:
@@ -110,7 +114,7 @@ class Transducer:
                 pair = last[start], token
                 fits = apart.get(pair)
                 if fits is None:
-                    if len(apart) > _CACHED_WORDS:
+                    if len(apart) > _CACHED_PAIRS:
                         apart.clear()
                     fits = apart[pair] = self._fit(*pair)
                 if fits:
@@ -137,12 +141,22 @@ class Transducer:
         return out[::-1]
 
 
+@lru_cache(maxsize=1)
+def unassigned() -> re.Pattern[str]:
+    """Characters that Python's Unicode tables do not know yet."""
+    new = (chr(c) for c in range(sys.maxunicode + 1))
+    runs = [list(run) for unknown, run in groupby(new, lambda c: unicodedata.category(c) == "Cn") if unknown]
+    return re.compile("[" + "".join(f"{run[0]}-{run[-1]}" for run in runs) + "]")
+
+
 class WordEncoder:
     """Encodes texts with a vocabulary file that works on lower-case words.
 
     Text is composed (NFC), put in lower case and split at white space and by
     the file's own pattern; each part becomes byte letters and goes through the
-    transducer. The strings of special tokens in a text become those tokens.
+    transducer. The strings of special tokens in a text become those tokens. Words
+    with characters that are newer than Python's tables are composed, lowered and split
+    by the tokenizers library, whose tables may know them.
     """
 
     def __init__(self, path: str):
@@ -159,21 +173,26 @@ class WordEncoder:
         self.strings = [""] * (1 + max([*model["vocab"].values(), *self.special.values()]))
         for token, number in [*model["vocab"].items(), *self.special.items()]:
             self.strings[number] = token
+        self.library = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
         self.part_cache: dict[str, bytes] = {}
+        self.held = 0  # about the bytes in both caches
+
+    def _through(self, letters: Iterable[str]) -> bytes:
+        return array("I", map(self.transducer.ids.__getitem__, self.transducer.encode(letters))).tobytes()
 
     def part(self, part: str) -> bytes:
         ids = self.part_cache.get(part)
         if ids is None:
-            tokens = self.transducer.encode(map(self.letters.__getitem__, part.encode()))
-            ids = array("I", map(self.transducer.ids.__getitem__, tokens)).tobytes()
-            if len(self.part_cache) > _CACHED_WORDS:
-                self.part_cache.clear()
-            self.part_cache[part] = ids
+            ids = self.part_cache[part] = self._through(map(self.letters.__getitem__, part.encode()))
+            self.held += _ENTRY_BYTES + len(part) + len(ids)
         return ids
 
     def word(self, word: str) -> bytes:
         """The ids of one word without white space, as little-endian unsigned 32-bit integers."""
+        if not word.isascii() and unassigned().search(word):
+            parts = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
+            return b"".join(self._through(letters) for letters, _ in parts)
         return b"".join(map(self.part, self.parts.findall(word)))
 
     def _plain(self, text: str) -> bytes:
@@ -181,11 +200,11 @@ class WordEncoder:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         # str.split() takes these four control characters for white space.
         words = regex.split(r"\s+", text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        missing = set(words).difference(self.cache)
-        if len(self.cache) + len(missing) > _CACHED_WORDS:
-            self.cache.clear()
-            missing = set(words)
-        self.cache.update({w: self.word(w) for w in missing})
+        if self.held > _CACHED_BYTES:
+            self.cache, self.part_cache, self.held = {}, {}, 0
+        missing = {w: self.word(w) for w in set(words).difference(self.cache)}
+        self.cache.update(missing)
+        self.held += sum(map(len, missing)) + sum(map(len, missing.values())) + _ENTRY_BYTES * len(missing)
         return b"".join(map(self.cache.__getitem__, words))
 
     def encode(self, text: str) -> bytes:

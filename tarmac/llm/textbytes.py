@@ -18,7 +18,8 @@ import pyarrow as pa
 
 PIECE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C13  # odd, 3 modulo 8: its powers differ in as many low bits as possible
-_MASK = (1 << 64) - 1
+_P = (1 << 31) - 1
+_BASES = (1_103_515_245, 747_796_405)
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -79,7 +80,11 @@ def _letters(seed: int) -> np.ndarray:
 
 class Hasher:
     """64-bit hashes of any substrings of one byte array, from prefix sums of a
-    polynomial modulo 2**64 with random letter values."""
+    polynomial modulo 2**64 with random letter values.
+
+    Quick, and good for windows and words. Some regular patterns of a thousand letters
+    and more collide whatever the letter values are; StrongHasher has no such patterns.
+    """
 
     def __init__(self, data: np.ndarray, seed: int = 0):
         self.sums = np.zeros(len(data) + 1, np.uint64)
@@ -90,6 +95,50 @@ class Hasher:
         return mix((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """A smaller number with the same remainder modulo the prime _P, which is one below a power of two."""
+    return (x & _P) + (x >> 31)
+
+
+def _remainder(x: np.ndarray) -> np.ndarray:
+    x = _folded(_folded(x))
+    return np.where(x >= _P, x - _P, x)
+
+
+@lru_cache(maxsize=4)
+def _residues(size: int, base: int) -> np.ndarray:
+    """The first `size` powers of a base modulo _P."""
+    out = np.ones(1, np.int64)
+    while len(out) < size:
+        out = np.concatenate([out, _remainder(out * pow(base, len(out), _P))])
+    return out.astype(np.uint32)
+
+
+class StrongHasher:
+    """62-bit hashes of any substrings of one byte array, from prefix sums of two
+    polynomials modulo a prime.
+
+    Slower than Hasher, but without its collisions: use it where equal hashes stand
+    for equal strings of any length.
+    """
+
+    def __init__(self, data: np.ndarray):
+        size = 1 << max(16, len(data).bit_length())
+        self.sums, self.back = [], []
+        for seed, base in enumerate(_BASES):
+            sums = np.zeros(len(data) + 1, np.int64)
+            np.cumsum(_folded((_letters(seed) >> np.uint64(33)).astype(np.int64)[data] * _residues(size, base)[: len(data)]), out=sums[1:])
+            self.sums.append(sums)
+            self.back.append(_residues(size, pow(base, -1, _P)))
+
+    def _joined(self, parts: list[np.ndarray], length: np.ndarray | int) -> np.ndarray:
+        high, low = (p.view(np.uint64) for p in parts)
+        return mix(mix((high << np.uint64(31)) + low) + np.asarray(length).astype(np.uint64))
+
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return self._joined([_remainder(_remainder(s[end] - s[start]) * b[start]) for s, b in zip(self.sums, self.back, strict=True)], end - start)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     return data + (((data >= 65) & (data <= 90)) * np.uint8(32)).astype(np.uint8)
 

@@ -41,6 +41,18 @@ def test_encoding_and_decoding_match_the_library(spark, texts):
         assert (row.n_tokens, row.decoded_sha256) == (len(ids), sha(tokenizer.decode(ids, skip_special_tokens=False)))
 
 
+@pytest.mark.parametrize("form", ["a{}B", "{}", "Á{}1"])
+def test_every_character_encodes_as_in_the_library(form):
+    """All planes with characters, assigned or not."""
+    tokenizer, encoder = library(bpe.WORD_FILE), bpe.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_FILE))
+    letters = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x33500), *range(0xE0000, 0xE0200)]]
+    texts = [" ".join(form.format(c) for c in letters[at : at + 200]) for at in range(0, len(letters), 200)]
+    for text, found in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        if np.frombuffer(encoder.encode(text), np.uint32).tolist() != found.ids:
+            wrong = [w for w in text.split(" ") if np.frombuffer(encoder.encode(w), np.uint32).tolist() != tokenizer.encode(w, add_special_tokens=False).ids]
+            raise AssertionError([hex(ord(max(w))) for w in wrong])
+
+
 def test_transducer_emits_before_the_end():
     """Tokens of an endless stream appear, and only a bounded part of it is read ahead."""
     transducer = bpe.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_FILE)).transducer
