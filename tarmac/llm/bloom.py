@@ -52,10 +52,11 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8)
 
 
-def seen_twice(texts: DataFrame, bits: int, items: Callable[[Piece], np.ndarray]) -> np.ndarray:
+def seen_twice(texts: DataFrame, bits: int, items: Callable[[Piece], np.ndarray], cut: Callable[[pa.Array], Iterator[Piece]] = pieces) -> np.ndarray:
     """The filter of items that may occur twice in `texts` (one string column).
 
-    `items` gives the hashes of a piece's items, one per occurrence. Each task
+    `cut` cuts a batch of texts into pieces, and `items` gives the hashes of a piece's
+    items, one per occurrence. Each task
     keeps a filter of items seen once and one of items seen again; when two
     parts merge, what both have seen once was seen twice.
     """
@@ -63,7 +64,7 @@ def seen_twice(texts: DataFrame, bits: int, items: Callable[[Piece], np.ndarray]
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            for piece in pieces(batch.column(0)):
+            for piece in cut(batch.column(0)):
                 found, count = np.unique(items(piece), return_counts=True)
                 add(twice, found[(count > 1) | contains(once, found)])
                 add(once, found)

@@ -1,9 +1,9 @@
-"""Removal of long byte strings that occur more than once, by prefix doubling.
+"""Removal of long byte strings that occur more than once, by anchored windows.
 
 A string's rank is a number that equal strings share. Positions whose string is
 unique at a short length are unique at every greater one and drop out, so each
-step sorts fewer positions. Ordinary prefix doubling starts at every byte; here
-the first step starts at sampled positions only:
+step sorts fewer positions. Prefix doubling would start at every byte; here the
+first step starts at sampled positions only:
 
 1. Among the starting points of the short strings (three quarters of the length
    sought) inside each window of full length, the one with the smallest hash
@@ -32,9 +32,23 @@ from tarmac.llm.tables import id_and_text, stored
 from tarmac.llm.textbytes import Hasher, Piece, as_long, mix, pieces, windows
 
 LENGTH = 400
+BLOCK_BYTES = 1 << 19  # bytes that are searched at once, at about 90 bytes of memory for each
 _PLACE_BITS = 30  # room for a position in a text of up to 1 GB
 
 
+def blocks(texts: pa.Array, length: int) -> Iterator[tuple[int, Piece]]:
+    """Texts in pieces of about BLOCK_BYTES. Longer texts come in several pieces that
+    share length - 1 bytes, so each window lies in exactly one; the number says where
+    the piece begins in its text."""
+    for piece in pieces(texts, BLOCK_BYTES):
+        if len(piece) > 1:
+            yield 0, piece
+            continue
+        for at in range(0, max(1, len(piece.data) - length + 1), BLOCK_BYTES):
+            data = piece.data[at : at + BLOCK_BYTES + length - 1]
+            yield at, Piece(piece.first, data, np.array([0, len(data)]))
+
+
 @dataclass
 class Runs:
     """Runs of neighbouring windows with one anchor: text number, first window's start, windows, anchor's rank, run's rank."""
@@ -86,18 +100,20 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     known = spark.sparkContext.broadcast(
-        bloom.seen_twice(docs.select("text"), bloom.bits_for(size // 48), lambda piece: window_runs(piece, length)[0].anchor)
+        bloom.seen_twice(
+            docs.select("text"), bloom.bits_for(size // 48), lambda piece: window_runs(piece, length)[0].anchor, lambda texts: (piece for _, piece in blocks(texts, length))
+        )
     )
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(1)):
+            for begin, piece in blocks(batch.column(1), length):
                 found, _ = window_runs(piece, length)
                 s = np.flatnonzero(bloom.contains(known.value, found.anchor))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(piece.first + found.text[s])),
-                        pa.array(found.start[s] - piece.starts[found.text[s]]),
+                        pa.array(found.start[s] - piece.starts[found.text[s]] + begin),
                         pa.array(found.count[s].astype(np.int32)),
                         pa.array(as_long(found.anchor[s])),
                         pa.array(as_long(found.rank[s])),
@@ -115,9 +131,9 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).fill_null(0).to_numpy()
-            for piece in pieces(batch.column(1)):
+            for begin, piece in blocks(batch.column(1), length):
                 found, hasher = window_runs(piece, length)
-                s = bloom.contains(speaks.value, _run_id(ids[piece.first + found.text], found.start - piece.starts[found.text]))
+                s = bloom.contains(speaks.value, _run_id(ids[piece.first + found.text], found.start - piece.starts[found.text] + begin))
                 count = found.count[s]
                 place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 at = np.repeat(found.start[s], count) + place
@@ -168,11 +184,10 @@ def drop_long_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_
             for piece in pieces(batch.column(1)):
                 rows = []
                 for i in range(len(piece)):
-                    data = piece.data[piece.starts[i] : piece.starts[i + 1]]
-                    gone = _covered(batch.column(2)[piece.first + i], len(data), length)
-                    kept = data[~gone].tobytes()
-                    n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                    rows.append((kept, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest()))
+                    data = memoryview(piece.data[piece.starts[i] : piece.starts[i + 1]])
+                    gone = _removed(batch.column(2)[piece.first + i], len(data), length)
+                    kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in gone)], [*(a for a, _ in gone), len(data)], strict=True))
+                    rows.append((kept, len(data), len(data) - len(kept), len(gone), hashlib.sha256(kept).hexdigest()))
                 kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(piece.first, len(piece)), *(pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True))],
@@ -182,17 +197,22 @@ def drop_long_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_
     return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def _covered(runs: pa.Scalar, n_bytes: int, length: int) -> np.ndarray:
-    """Marks the bytes inside repeated windows."""
-    edges = np.zeros(n_bytes + 1, np.int64)
-    if runs.is_valid:
-        for run in runs.as_py():
-            marked = np.arange(run["count"])
-            if run["repeated"] is not None:
-                bits = np.array(run["repeated"], np.int64)
-                marked = marked[(bits[marked // 64] >> (marked % 64)) & 1 == 1]
-            at = run["start"] + marked
-            at = at[at + length <= n_bytes]
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + length, -1)
-    return np.cumsum(edges[:-1]) > 0
+def _removed(runs: pa.Scalar, n_bytes: int, length: int) -> list[tuple[int, int]]:
+    """The stretches of bytes inside repeated windows, from first to last; neighbours are joined."""
+    found = []
+    for run in runs.as_py() or []:
+        first, last = np.array([0]), np.array([run["count"] - 1])
+        if run["repeated"] is not None:
+            place, bits = np.arange(run["count"]), np.array(run["repeated"], np.int64)
+            marked = np.flatnonzero((bits[place // 64] >> (place % 64)) & 1)
+            gaps = np.diff(marked) > 1
+            first, last = marked[np.r_[True, gaps][: len(marked)]], marked[np.r_[gaps, True][: len(marked)]]
+        first, last = run["start"] + first, np.minimum(run["start"] + last, n_bytes - length)
+        found += [(a, b + length) for a, b in zip(first.tolist(), last.tolist(), strict=True) if a <= b]
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if joined and a <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(b, joined[-1][1]))
+        else:
+            joined.append((a, b))
+    return joined

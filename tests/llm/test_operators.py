@@ -9,12 +9,14 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tarmac.llm import long_repeats
 from tarmac.llm.components import connected_components
 from tarmac.llm.exact_dedup import exact_groups, merge_sorted
 from tarmac.llm.line_dedup import drop_repeated_lines
 from tarmac.llm.long_repeats import drop_long_repeats
 from tarmac.llm.near_dedup import near_duplicate_groups
 from tarmac.llm.quality_rules import apply_quality_rules
+from tarmac.llm.textbytes import pieces
 from tests.llm import plain
 
 
@@ -98,6 +100,25 @@ def test_drop_long_repeats(docs, length):
     assert by_id(drop_long_repeats(docs, length), "n_bytes", "n_removed", "n_spans", "kept_sha256") == plain.long_repeats(ROWS, length)
 
 
+def test_long_texts_are_searched_in_blocks(monkeypatch):
+    """Every window lies in one block, and has the same anchor as in the whole text."""
+    monkeypatch.setattr(long_repeats, "BLOCK_BYTES", 700)
+    texts = ["x" * 10, "", random.Random(6).randbytes(2500).hex(), "ab" * 1500, "short"]
+
+    def windows(parts):
+        found = set()
+        for begin, piece in parts:
+            runs, _ = long_repeats.window_runs(piece, 60)
+            for text, start, count, anchor in zip(runs.text, runs.start, runs.count, runs.anchor, strict=True):
+                at = begin + start - piece.starts[text]
+                new = {(piece.first + text, at + k, anchor) for k in range(count)}
+                assert not new & found
+                found |= new
+        return found
+
+    assert windows(long_repeats.blocks(pa.array(texts), 60)) == windows((0, piece) for piece in pieces(pa.array(texts)))
+
+
 def test_quality_measures(docs):
     found = by_id(apply_quality_rules(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     for i, text in ROWS:
