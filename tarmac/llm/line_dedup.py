@@ -19,21 +19,20 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import bloom
 from tarmac.llm.tables import id_and_text, stored
-from tarmac.llm.textbytes import Hasher, Piece, as_long, code_points, lines, lower_ascii, mix, pieces, running, stripped
+from tarmac.llm.textbytes import Piece, StrongHasher, as_long, code_points, lines, lower_ascii, mix, pieces, running, stripped
 
 LINES_PER_DOC = 16  # for the size of the filters
 
 
 def line_keys(piece: Piece, min_chars: int) -> tuple[np.ndarray, ...]:
-    """Start, end, text number and two hashes of each line; the second mask marks keys of at least `min_chars` code points.
+    """Start, end, text number and hash of each line; whether its key has at least `min_chars` code points; where the key starts and ends.
 
     A key is the line without ASCII white space at both ends, A-Z in lower case.
     """
     start, end, text = lines(piece)
     a, b = stripped(piece, start, end)
     points = running(code_points(piece.data))
-    low = lower_ascii(piece.data)
-    return start, end, text, Hasher(low).spans(a, b), Hasher(low, seed=1).spans(a, b), points[b] - points[a] >= min_chars
+    return start, end, text, StrongHasher(lower_ascii(piece.data)).spans(a, b), points[b] - points[a] >= min_chars, a, b
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -45,7 +44,7 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_c
     docs = id_and_text(docs, id_col=id_col, text_col=text_col)
 
     def per_text(piece: Piece) -> np.ndarray:
-        _, _, text, key, _, long_enough = line_keys(piece, min_chars)
+        _, _, text, key, long_enough, *_ = line_keys(piece, min_chars)
         _, first = np.unique(mix(key[long_enough]) + text[long_enough].astype(np.uint64), return_index=True)
         return key[long_enough][first]
 
@@ -56,17 +55,19 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, id_c
         for batch in batches:
             ids = batch.column(0)
             for piece in pieces(batch.column(1)):
-                _, _, text, key, check, long_enough = line_keys(piece, min_chars)
+                _, _, text, key, long_enough, start, end = line_keys(piece, min_chars)
                 at = np.flatnonzero(long_enough)
                 at = at[bloom.contains(seen_twice.value, key[at])]
                 _, first = np.unique(mix(key[at]) + text[at].astype(np.uint64), return_index=True)
                 at = at[first]
+                low = lower_ascii(piece.data).tobytes()
+                check = [hashlib.sha256(low[a:b]).digest()[:16] for a, b in zip(start[at], end[at], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(piece.first + text[at])), pa.array(as_long(key[at])), pa.array(as_long(check[at]))],
+                    [ids.take(pa.array(piece.first + text[at])), pa.array(as_long(key[at])), pa.array(check, pa.binary())],
                     ["doc_id", "key", "check"],
                 )
 
-    held = stored(docs.mapInArrow(suspects, "doc_id long, key long, check long"), "repeated-lines")
+    held = stored(docs.mapInArrow(suspects, "doc_id long, key long, check binary"), "repeated-lines")
     repeated = held.groupBy("key", "check").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("keeps")).where(F.col("n") >= min_docs)
     return (
         held.join(repeated, ["key", "check"])
@@ -96,7 +97,7 @@ def drop_repeated_lines(
         for batch in batches:
             keys = batch.column(3)
             for piece in pieces(batch.column(1)):
-                start, end, text, key, _, long_enough = line_keys(piece, min_chars)
+                start, end, text, key, long_enough, *_ = line_keys(piece, min_chars)
                 bounds = np.searchsorted(text, np.arange(len(piece) + 1))
                 data = piece.data.tobytes()
                 out, n_dropped, digests = [], [], []

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.tables import id_and_text, stored
-from tarmac.llm.textbytes import Hasher, Piece, as_long, lower_ascii, mix, pieces, runs, words
+from tarmac.llm.textbytes import StrongHasher, Piece, as_long, lower_ascii, mix, pieces, runs, words
 
 WORDS = 5
 PERCENT = 75
@@ -41,7 +41,7 @@ _SHIFT = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
 def shingle_sets(piece: Piece) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct shingles of WORDS words; of all its words where it has fewer."""
     start, end, owner = words(piece)
-    hashes = Hasher(lower_ascii(piece.data)).spans(start, end)
+    hashes = StrongHasher(lower_ascii(piece.data)).spans(start, end)
     shingles = runs(hashes, WORDS)
     bounds = np.searchsorted(owner, np.arange(len(piece) + 1))
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):

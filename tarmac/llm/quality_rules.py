@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import id_and_text, stored
-from tarmac.llm.textbytes import SPACE, Hasher, Piece, as_long, code_points, lines, lower_ascii, mix, pieces, running, runs, stripped, words
+from tarmac.llm.textbytes import SPACE, StrongHasher, Piece, as_long, code_points, lines, lower_ascii, mix, pieces, running, runs, stripped, words
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -46,7 +46,7 @@ def keyed_lines(piece: Piece) -> tuple[np.ndarray, ...]:
     """
     start, end, text = lines(piece)
     a, b = stripped(piece, start, end)
-    return start, end, text, Hasher(lower_ascii(piece.data)).spans(a, b), b > a
+    return start, end, text, StrongHasher(lower_ascii(piece.data)).spans(a, b), b > a
 
 
 def measure(piece: Piece, start: np.ndarray, end: np.ndarray, text: np.ndarray, frequent: np.ndarray) -> dict[str, np.ndarray]:
@@ -57,7 +57,7 @@ def measure(piece: Piece, start: np.ndarray, end: np.ndarray, text: np.ndarray,
     n_words = np.bincount(owner, minlength=len(piece))
     out = {"n_words": n_words, "word_chars": per_text(running(code_points(data) & ~SPACE[data])), "n_symbols": per_text(running(_SYMBOLS[data]))}
 
-    raw = Hasher(data)
+    raw = StrongHasher(data)
     window = runs(raw.spans(word_start, word_end), WINDOW)
     inside = np.flatnonzero(owner[WINDOW - 1 :] == owner[: len(window)]) if len(window) else np.zeros(0, int)
     twice = inside[_repeats(mix(window[inside]) + owner[inside].astype(np.uint64))]

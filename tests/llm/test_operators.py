@@ -119,6 +119,19 @@ def test_long_texts_are_searched_in_blocks(monkeypatch):
     assert windows(long_repeats.blocks(pa.array(texts), 60)) == windows((0, piece) for piece in pieces(pa.array(texts)))
 
 
+def test_regular_patterns_do_not_collide(spark):
+    """Two strings whose polynomials are equal modulo every power of two up to 64 bits."""
+    one, other = "a", "b"
+    for _ in range(10):
+        one, other = one + other, other + one
+    rows = [(k, f"{text}\nline {k}") for k, text in enumerate([one, one, other, other])]
+    rows += [(10, f"{one}\n{other}"), (11, " ".join([one, other] * 3 + ["x"])), (12, " ".join([other, one] * 3 + ["x"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'host' as source")
+    assert by_id(near_duplicate_groups(docs), "n_shingles", "component_id", "kept") == plain.near_groups(rows)
+    assert by_id(drop_repeated_lines(docs.where("doc_id < 4")), "n_lines", "n_dropped", "kept_sha256") == plain.repeated_lines(rows[:4])
+    assert by_id(apply_quality_rules(docs), "n_dup_lines") == {i: (plain.measures(text)[3],) for i, text in rows}
+
+
 def test_quality_measures(docs):
     found = by_id(apply_quality_rules(docs), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     for i, text in ROWS:
