@@ -1,4 +1,4 @@
-"""Bloom filters over 64-bit hashes, built by Spark tasks and merged pairwise.
+"""Bloom filters over 64-bit hashes, built by Spark tasks and merged slice by slice.
 
 A filter has a fixed size limit. Beyond the number of items it was made for it
 answers "maybe" more often; every caller confirms such answers exactly, so a
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tarmac.llm.textbytes import Piece, mix, pieces
 
 PROBES = 3
 MOST_BITS = 1 << 29
+SLICE_BYTES = 1 << 20  # of a filter that one row carries
 
 
 def bits_for(items: int, each: int = 12, most: int = MOST_BITS) -> int:
@@ -52,13 +55,39 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8)
 
 
+def _slices(once: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for k, at in enumerate(range(0, len(twice), SLICE_BYTES)):
+        parts = [pack(b[at : at + SLICE_BYTES]) for b in (once, twice)]
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "once": parts[:1], "twice": parts[1:]})
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring rows of the same slice: what two of them have each seen once was seen twice."""
+    rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+    for k, parts in groupby(rows, itemgetter(0)):
+        once = twice = np.zeros(1, np.uint8)
+        for _, more_once, more_twice in parts:
+            more_once = unpack(more_once)
+            once, twice = once | more_once, twice | unpack(more_twice) | (once & more_once)
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([k], pa.int32()), "twice": [pack(twice)]})
+
+
+def _merged(parts: DataFrame, bits: int) -> np.ndarray:
+    """The filter of items seen twice from the slices of all tasks."""
+    merged = parts.repartition("slice").sortWithinPartitions("slice").mapInArrow(_merge, "slice int, twice binary")
+    out = np.zeros(bits // 8, np.uint8)
+    for k, twice in merged.collect():
+        out[k * SLICE_BYTES : (k + 1) * SLICE_BYTES] = unpack(twice)
+    return out
+
+
 def seen_twice(texts: DataFrame, bits: int, items: Callable[[Piece], np.ndarray], cut: Callable[[pa.Array], Iterator[Piece]] = pieces) -> np.ndarray:
     """The filter of items that may occur twice in `texts` (one string column).
 
     `cut` cuts a batch of texts into pieces, and `items` gives the hashes of a piece's
     items, one per occurrence. Each task
-    keeps a filter of items seen once and one of items seen again; when two
-    parts merge, what both have seen once was seen twice.
+    keeps a filter of items seen once and one of items seen again. Both are cut into
+    slices, which are merged apart from each other.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,16 +97,9 @@ def seen_twice(texts: DataFrame, bits: int, items: Callable[[Piece], np.ndarray]
                 found, count = np.unique(items(piece), return_counts=True)
                 add(twice, found[(count > 1) | contains(once, found)])
                 add(once, found)
-        yield pa.RecordBatch.from_pydict({"once": [pack(once)], "twice": [pack(twice)]})
-
-    def merge(a: tuple[bytes, bytes], b: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
-        (a1, a2), (b1, b2) = map(unpack, a), map(unpack, b)
-        return pack(a1 | b1), pack(a2 | b2 | (a1 & b1))
+        yield from _slices(once, twice)
 
-    parts = texts.mapInArrow(build, "once binary, twice binary").rdd.map(lambda r: (bytes(r[0]), bytes(r[1])))
-    if parts.getNumPartitions() == 0:
-        return np.zeros(bits // 8, np.uint8)
-    return unpack(parts.treeReduce(merge)[1])
+    return _merged(texts.mapInArrow(build, "slice int, once binary, twice binary"), bits)
 
 
 def filter_of(hashes: DataFrame, bits: int) -> np.ndarray:
@@ -87,9 +109,6 @@ def filter_of(hashes: DataFrame, bits: int) -> np.ndarray:
         bitmap = np.zeros(bits // 8, np.uint8)
         for b in batches:
             add(bitmap, b.column(0).to_numpy(zero_copy_only=False).view(np.uint64))
-        yield pa.RecordBatch.from_pydict({"bits": [pack(bitmap)]})
+        yield from _slices(np.zeros_like(bitmap), bitmap)
 
-    parts = hashes.mapInArrow(build, "bits binary").rdd.map(lambda r: bytes(r[0]))
-    if parts.getNumPartitions() == 0:
-        return np.zeros(bits // 8, np.uint8)
-    return unpack(parts.treeReduce(lambda a, b: pack(unpack(a) | unpack(b))))
+    return _merged(hashes.mapInArrow(build, "slice int, once binary, twice binary"), bits)
