@@ -33,7 +33,7 @@ from tarmac.llm.tables import id_and_text
 
 WORD_FILE = "word_bpe_49k.json"
 _CACHED_PAIRS = 600_000
-_CACHED_BYTES, _ENTRY_BYTES = 150_000_000, 200
+_CACHED_BYTES, _ENTRY_BYTES = 300_000_000, 200
 
 
 def byte_letters() -> list[str]:
@@ -142,11 +142,11 @@ class Transducer:
 
 
 @lru_cache(maxsize=1)
-def unassigned() -> re.Pattern[str]:
-    """Characters that Python's Unicode tables do not know yet."""
-    new = (chr(c) for c in range(sys.maxunicode + 1))
-    runs = [list(run) for unknown, run in groupby(new, lambda c: unicodedata.category(c) == "Cn") if unknown]
-    return re.compile("[" + "".join(f"{run[0]}-{run[-1]}" for run in runs) + "]")
+def unsure_characters() -> re.Pattern[str]:
+    """Characters that Python's Unicode tables do not know yet, and all beyond the first
+    65,536, among which most new ones are."""
+    runs = [list(run) for unknown, run in groupby(map(chr, range(1 << 16)), lambda c: unicodedata.category(c) == "Cn") if unknown]
+    return re.compile("[" + "".join(f"{run[0]}-{run[-1]}" for run in runs) + "\U00010000-\U0010ffff]")
 
 
 class WordEncoder:
@@ -155,8 +155,8 @@ class WordEncoder:
     Text is composed (NFC), put in lower case and split at white space and by
     the file's own pattern; each part becomes byte letters and goes through the
     transducer. The strings of special tokens in a text become those tokens. Words
-    with characters that are newer than Python's tables are composed, lowered and split
-    by the tokenizers library, whose tables may know them.
+    with characters that Python's tables may lack are composed, lowered and split by the
+    tokenizers library, which may know them.
     """
 
     def __init__(self, path: str):
@@ -190,7 +190,7 @@ class WordEncoder:
 
     def word(self, word: str) -> bytes:
         """The ids of one word without white space, as little-endian unsigned 32-bit integers."""
-        if not word.isascii() and unassigned().search(word):
+        if not word.isascii() and unsure_characters().search(word):
             parts = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(word))
             return b"".join(self._through(letters) for letters, _ in parts)
         return b"".join(map(self.part, self.parts.findall(word)))
