@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.tables import id_and_text, stored
-from tarmac.llm.textbytes import StrongHasher, Piece, as_long, lower_ascii, mix, pieces, runs, words
+from tarmac.llm.textbytes import Piece, StrongHasher, as_long, lower_ascii, mix, pieces, runs, words
 
 WORDS = 5
 PERCENT = 75

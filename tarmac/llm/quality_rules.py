@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import id_and_text, stored
-from tarmac.llm.textbytes import SPACE, StrongHasher, Piece, as_long, code_points, lines, lower_ascii, mix, pieces, running, runs, stripped, words
+from tarmac.llm.textbytes import SPACE, Piece, StrongHasher, as_long, code_points, lines, lower_ascii, mix, pieces, running, runs, stripped, words
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30

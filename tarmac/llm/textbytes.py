@@ -86,9 +86,9 @@ class Hasher:
     and more collide whatever the letter values are; StrongHasher has no such patterns.
     """
 
-    def __init__(self, data: np.ndarray, seed: int = 0):
+    def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_letters(seed)[data] * _power(len(data) + 1, _BASE)[: len(data)], out=self.sums[1:])
+        np.cumsum(_letters(0)[data] * _power(len(data) + 1, _BASE)[: len(data)], out=self.sums[1:])
         self.back = _power(len(data) + 1, pow(_BASE, -1, 1 << 64))
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
