@@ -5,9 +5,12 @@
 2. Bands of the signature put classes into buckets. In each bucket every class
    is compared with the bucket's smallest class only: first by signature, then
    on the full sets. Components of these links settle nearly every bucket.
-3. A bucket that still holds several components is finished exactly: each of its
-   classes outside the bucket's largest component is compared with that whole
-   component, block by block, and with the other outsiders.
+3. Buckets that still hold several components are finished by an exact prefix
+   filter. Shingles that only one component has come first in a common order,
+   then rare ones. Two sets can only reach 75 percent when the first few shingles
+   of both have one in common, so classes of different components are joined on
+   those alone. Documents that merely share a template differ in their own
+   shingles, which fill the first places, and never meet.
 
 So no bucket is ever expanded into all its pairs, and no link that joins two
 components is lost once the documents share a band. With the defaults a pair at
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
@@ -31,7 +34,6 @@ WORDS = 5
 PERCENT = 75
 BANDS, ROWS = 32, 4
 MARGIN = 0.2  # five standard deviations of a similarity estimated from 128 minima
-BLOCK_SHINGLES = 20_000  # set elements that one comparison block holds
 
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -169,18 +171,41 @@ def _links(docs: DataFrame, classes: DataFrame) -> DataFrame:
     unsettled = open_.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
     open_ = stored(open_.join(unsettled, "bucket"), "open-buckets")
     main = open_.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    outside = stored(open_.join(main, "bucket").where("component != main"), "outsiders")
-
-    signed = outside.join(classes.select("class_id", "bands", "sketch"), "class_id")
-    others = signed.select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "bands", "sketch")))
-    once = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("bucket")  # pairs meet in many buckets; the lowest one compares them
-    outsiders = (
-        signed.join(others, "bucket")
-        .where((F.col("class_id") < F.col("class_id_b")) & (F.col("component") != F.col("component_b")) & once & _alike(F.col("sketch"), F.col("sketch_b")))
+    # Of two components in a bucket, at most one is its largest: every pair between them has a class outside that one.
+    open_ = open_.join(main, "bucket").groupBy("class_id", "component").agg(F.max(F.col("component") != F.col("main")).alias("outside"))
+    between = stored(_by_sketch(_between_components(stored(open_, "open-classes"), sets), sketches), "pairs")
+    return links.unionByName(_confirmed(between, sets))
+
+
+def _between_components(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs (a, b) of `classes` (class_id, component, outside) that may be similar, differ in component and have one side outside.
+
+    Of two similar sets, the larger one has a common shingle among its first
+    (100 - PERCENT) percent and the smaller one among even fewer, in any order
+    that both follow.
+    """
+    held = sets.join(classes, "class_id").select("class_id", "component", "outside", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = (
+        held.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low != high")
+        .select("shingle", "holders")
+    )
+    one = Window.partitionBy("class_id")
+    place = F.col("n") - F.count(F.lit(1)).over(one) + F.row_number().over(one.orderBy("holders", "shingle"))
+    first = held.join(shared, "shingle").withColumn("place", place)
+    first = first.where(F.col("place") <= F.expr(f"n - (n * {PERCENT} + 99) div 100 + 1"))
+    first = stored(first.withColumn("early", F.col("place") <= F.expr(f"n - (n * {2 * PERCENT} + {99 + PERCENT}) div {100 + PERCENT} + 1")), "first-shingles")
+
+    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "outside", "n")))
+    return (
+        first.where("early")
+        .join(larger, "shingle")
+        .where((F.col("outside") | F.col("outside_b")) & (F.col("component") != F.col("component_b")))
+        .where((F.struct("n", "class_id") < F.struct("n_b", "class_id_b")) & (100 * F.col("n") >= PERCENT * F.col("n_b")))
         .select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"))
+        .distinct()
     )
-    lone = _against_components(outside.select("class_id", "main").distinct(), component, sets)
-    return links.unionByName(_confirmed(outsiders, sets)).unionByName(lone)
 
 
 def _by_sketch(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -195,24 +220,3 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     a = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.join(a, "a").join(b, "b").where(_similar(F.col("set_a"), F.col("set_b"))).select("a", "b")
-
-
-def _against_components(queries: DataFrame, component: DataFrame, sets: DataFrame) -> DataFrame:
-    """A link for each query (class_id, main) that is similar to any class of the component `main`.
-
-    The component's sets lie in blocks of bounded size, so a component with a
-    third of all documents is compared by many tasks.
-    """
-    wanted = queries.select("main").distinct()
-    members = sets.join(component, F.col("class_id") == F.col("node"), "left").select("class_id", "shingles", F.coalesce("component", "class_id").alias("main"))
-    members = members.join(wanted, "main", "left_semi")
-    sizes = members.groupBy("main").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("blocks"))
-    blocks = (
-        members.join(sizes, "main")
-        .withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks"))
-        .groupBy("main", "block")
-        .agg(F.collect_list(F.struct("class_id", "shingles")).alias("members"))
-    )
-    asked = queries.join(sizes, "main").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(sets, "class_id")
-    found = F.filter("members", lambda m: _similar(m["shingles"], F.col("shingles")))
-    return asked.join(blocks, ["main", "block"]).select(F.col("class_id").alias("a"), F.get(found, F.lit(0))["class_id"].alias("b")).where("b is not null")

@@ -81,6 +81,26 @@ def test_near_duplicate_groups(docs):
     assert by_id(near_duplicate_groups(docs), "n_shingles", "component_id", "kept") == plain.near_groups(ROWS)
 
 
+def from_template(n, own, seed):
+    """`n` texts of one template of 200 words, each with `own` words of its own at its end; every tenth has a near copy."""
+    rng = random.Random(seed)
+    template = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    texts = []
+    for i in range(n):
+        texts.append(template + [f"{seed}-{i}-{j}" for j in range(own)])
+        if i % 10 == 0:
+            texts.append([*texts[-1][:-3], "and", "so", "on"])
+    return [" ".join(t) for t in texts]
+
+
+def test_near_duplicates_among_documents_of_one_template(spark):
+    """Documents that share 69, 74 and 76 percent: only the last are linked, apart from near copies."""
+    rows = list(enumerate(from_template(40, 44, 1) + from_template(40, 34, 2) + from_template(20, 30, 3)))
+    random.Random(1).shuffle(rows)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert by_id(found, "n_shingles", "component_id", "kept") == plain.near_groups(rows)
+
+
 def test_near_duplicates_through_a_chain(spark):
     """Links count through others: neighbours in the chain are similar, its ends are not."""
     words = [f"w{k}" for k in range(300)]
