@@ -40,6 +40,11 @@ DELAY_INPUT_COLUMNS = [
 ]
 
 
+def flight_delay_inputs(details: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns that flight_delays() reads when it carries ``keep`` along."""
+    return details.select(*DELAY_INPUT_COLUMNS, *(c for c in keep if c not in DELAY_INPUT_COLUMNS))
+
+
 def flight_delays(
     details: DataFrame,
     threshold_min: int = DEFAULT_THRESHOLD_MIN,
@@ -53,8 +58,7 @@ def flight_delays(
     ``one_row_per_link`` skips the choice when the input already has one row
     per link; ``keep`` carries further detail columns into the result.
     """
-    extra = [c for c in keep if c not in DELAY_INPUT_COLUMNS]
-    cols = details.select(*DELAY_INPUT_COLUMNS, *extra)
+    cols = flight_delay_inputs(details, keep)
     one = cols if one_row_per_link else any_row_per_key(cols, ["link"])
     dep = F.coalesce(
         _pair_delay("leave_gate_estimate", "leave_gate_actual"),

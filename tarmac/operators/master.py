@@ -283,3 +283,26 @@ def assign_ids(polls: DataFrame, carriers=CARRIERS, width: int = 3, prefix: str
 def drop_incomplete(polls: DataFrame) -> DataFrame:
     """Sightings with no null in a business column; '' is not null."""
     return polls.na.drop("any", subset=SIGHTING_BUSINESS_COLUMNS)
+
+
+def recovered_flights(master: DataFrame, sightings: DataFrame, carriers=CARRIERS, width: int = 3, prefix: str = "FLT_") -> DataFrame:
+    """Flights that are sighted but missing from ``master``, since their first
+    sighting lacks a value, completed from their other sightings.
+
+    Each column takes its first value that is not null, in sighting order. A
+    flight for which a column stays null is left out. New IDs follow the
+    master's largest one in the order of first sightings.
+    """
+    lost = sightings.join(master.select("link"), "link", "left_anti").where(F.col("link").isNotNull())
+    seen = F.struct(*_SIGHTING_ORDER)
+    values = [c for c in FLIGHT_MASTER_COLUMNS if c not in ("flight_id", "link")]
+    whole = (
+        clean_sightings(lost)
+        .withColumns(_order_columns(carriers))
+        .groupBy("link")
+        .agg(*(F.min_by(c, F.when(F.col(c).isNotNull(), seen)).alias(c) for c in values), F.min(seen).alias("__seen"))
+        .dropna(subset=values)
+        .withColumn("flight_id", F.lit(None).cast("string"))
+    )
+    order = [F.col("__seen").asc(), F.col("link").asc()]
+    return assign_missing_ids(whole, "flight_id", prefix, order, _stored_start(master, "flight_id"), width).select(*FLIGHT_MASTER_COLUMNS)

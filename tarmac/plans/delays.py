@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import choices, journeys, summaries, timetable
+from tarmac.operators import choices, forecast, journeys, summaries, timetable
 from tarmac.operators import delays as D
 from tarmac.operators.dedup import any_row_per_key, keep_first
 from tarmac.operators.details import drop_unfinished
 from tarmac.plans.common import as_date, output_store
 from tarmac.schemas import CARRIERS, sighting_order
+from tarmac.session import path_exists
 from tarmac.sources.partitions import partition_publish
 from tarmac.sources.tables import read_table
 
@@ -144,3 +146,31 @@ def delay_quantiles(spark: SparkSession, root: str, from_day="2025-09-01", to_da
     path = f"{output_store(spark, root, 'delay_quantiles').root}/daily"
     summarize_days(read_table(spark, root, "flight_details"), path)
     return period_quantiles(spark, path, from_day, to_day)
+
+
+def learn_forecast(details: DataFrame, path: str) -> None:
+    """Store under ``path``, a new folder, what the flights in ``details`` tell about lateness; nothing when no outcome is known."""
+    model = forecast.learn_lateness(D.flight_delays(details, keep=forecast.PLAN_COLUMNS))
+    if model is not None:
+        model.save(path)
+
+
+def stored_forecast(details: DataFrame, path: str) -> DataFrame:
+    """The chance that each flight in ``details`` arrives late, by what was stored under ``path``."""
+    model = PipelineModel.load(path) if path_exists(details.sparkSession, path) else None
+    flights = D.flight_delays(details, keep=forecast.PLAN_COLUMNS)
+    return forecast.forecast_lateness(flights, model).select("link", "corp", "flight_no", "dt", "late_chance", "delayed")
+
+
+def delay_forecast(spark: SparkSession, root: str, from_day="2025-10-15") -> DataFrame:
+    """For travellers and insurers: the chance that each flight from a day on arrives late, learned from flights
+    at least two days older. The table forecast_error beside the forecasts compares them with the plain late share."""
+    store = output_store(spark, root, "delay_forecast")
+    # One row per link over all days, so that a flight is either known or forecast.
+    details = store.replace("details", any_row_per_key(D.flight_delay_inputs(store.read("flight_details"), forecast.PLAN_COLUMNS), ["link"]))
+    known = details.where(F.col("dt") <= F.date_sub(as_date(from_day), 2))
+    learn_forecast(known, f"{store.root}/model")
+    forecasts = store.replace("forecasts", stored_forecast(details.where(F.col("dt") >= as_date(from_day)), f"{store.root}/model"))
+    late_share = D.flight_delays(known).agg(F.avg(F.col("delayed").cast("double"))).first()[0]
+    store.replace("forecast_error", forecast.forecast_error(forecasts, late_share))
+    return forecasts

@@ -12,6 +12,7 @@ from tarmac.operators.numbering import number_rows
 from tarmac.plans import master as master_jobs
 from tarmac.plans import oracles
 from tarmac.schemas import FLIGHT_MASTER_COLUMNS, POLL_ROW_SCHEMA
+from tarmac.sources.store import TableStore
 from tests.compare import bag
 from tests.conftest import data_dir
 
@@ -143,3 +144,25 @@ def test_daily_replay_equals_the_daily_statement_run_per_day(spark, scale):
     expected = bag(con.execute(f"SELECT {', '.join(FLIGHT_MASTER_COLUMNS)} FROM stored_flights").fetchall())
     got = bag(tuple(r) for r in master_jobs.master_daily_replay(spark, folder).collect())
     assert got == expected
+
+
+def test_flights_lost_to_an_incomplete_first_sighting_are_recovered_once(spark, tmp_path):
+    rows = [
+        _poll(1, "EVA", 5, "L1"),
+        _poll(1, "EVA", 6, "L2", flight_type=None),
+        _poll(1, "CAL", 4, "L2", dep=None),  # a later carrier in sighting order; gives the missing type
+        _poll(2, "EVA", 5, "L2", flight_type="B777"),
+        _poll(1, "EVA", 7, "L3", flight_type=None),  # never complete
+        _poll(1, "EVA", 3, "L4", dep=None),
+        _poll(2, "EVA", 3, "L4", dep="Naha Intl"),
+        _poll(2, "EVA", 3, "L4", dep="Naha Intl"),
+        _poll(1, "EVA", 2, None, dep=None),
+        _poll(1, "EVA", 2, "S1", dep=None),  # stored already
+    ]
+    spark.createDataFrame(rows, POLL_ROW_SCHEMA).write.parquet(f"{tmp_path}/in/poll_rows.parquet")
+    _stored(spark, STORED).write.parquet(f"{tmp_path}/in/stored_flights.parquet")
+    store = TableStore(spark, f"{tmp_path}/out", base=f"{tmp_path}/in")
+    found = {r.link: (r.flight_id, r.flight_type, r.departure_airport, r.query_date.hour) for r in master_jobs.recover_flights(store).collect()}
+    assert found == {"L4": ("FLT_009", "A321", "Naha", 3), "L2": ("FLT_010", "A321", "Taipei", 6)}
+    assert store.read("stored_flights").count() == 5
+    assert master_jobs.recover_flights(store).count() == 0
