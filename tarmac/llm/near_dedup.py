@@ -182,7 +182,8 @@ def _between_components(classes: DataFrame, sets: DataFrame) -> DataFrame:
 
     Of two similar sets, the larger one has a common shingle among its first
     (100 - PERCENT) percent and the smaller one among even fewer, in any order
-    that both follow.
+    that both follow. What lies behind the last such shingle bounds how many more
+    they can share.
     """
     held = sets.join(classes, "class_id").select("class_id", "component", "outside", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     shared = (
@@ -197,14 +198,17 @@ def _between_components(classes: DataFrame, sets: DataFrame) -> DataFrame:
     first = first.where(F.col("place") <= F.expr(f"n - (n * {PERCENT} + 99) div 100 + 1"))
     first = stored(first.withColumn("early", F.col("place") <= F.expr(f"n - (n * {2 * PERCENT} + {99 + PERCENT}) div {100 + PERCENT} + 1")), "first-shingles")
 
-    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "outside", "n")))
+    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "outside", "n", "place")))
+    most = F.count(F.lit(1)) + F.least(F.col("n") - F.max("place"), F.col("n_b") - F.max("place_b"))
     return (
         first.where("early")
         .join(larger, "shingle")
         .where((F.col("outside") | F.col("outside_b")) & (F.col("component") != F.col("component_b")))
         .where((F.struct("n", "class_id") < F.struct("n_b", "class_id_b")) & (100 * F.col("n") >= PERCENT * F.col("n_b")))
-        .select(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"))
-        .distinct()
+        .groupBy(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"), "n", "n_b")
+        .agg(most.alias("most"))
+        .where((100 + PERCENT) * F.col("most") >= PERCENT * (F.col("n") + F.col("n_b")))
+        .select("a", "b")
     )
 
 
