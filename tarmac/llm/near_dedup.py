@@ -193,21 +193,25 @@ def _between_components(classes: DataFrame, sets: DataFrame) -> DataFrame:
         .select("shingle", "holders")
     )
     one = Window.partitionBy("class_id")
-    place = F.col("n") - F.count(F.lit(1)).over(one) + F.row_number().over(one.orderBy("holders", "shingle"))
-    first = held.join(shared, "shingle").withColumn("place", place)
+    first = held.join(shared, "shingle").withColumns({"own": F.col("n") - F.count(F.lit(1)).over(one), "rank": F.row_number().over(one.orderBy("holders", "shingle"))})
+    first = first.withColumn("place", F.col("own") + F.col("rank"))
     first = first.where(F.col("place") <= F.expr(f"n - (n * {PERCENT} + 99) div 100 + 1"))
     first = stored(first.withColumn("early", F.col("place") <= F.expr(f"n - (n * {2 * PERCENT} + {99 + PERCENT}) div {100 + PERCENT} + 1")), "first-shingles")
 
-    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "outside", "n", "place")))
+    larger = first.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("class_id", "component", "outside", "n", "rank", "place")))
     most = F.count(F.lit(1)) + F.least(F.col("n") - F.max("place"), F.col("n_b") - F.max("place_b"))
+    # Shingles that only one component has are never shared, so a common one has at most the others before it.
+    reach = F.least("rank", "rank_b") + F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b"))
+    enough = PERCENT * (F.col("n") + F.col("n_b"))
     return (
         first.where("early")
         .join(larger, "shingle")
         .where((F.col("outside") | F.col("outside_b")) & (F.col("component") != F.col("component_b")))
         .where((F.struct("n", "class_id") < F.struct("n_b", "class_id_b")) & (100 * F.col("n") >= PERCENT * F.col("n_b")))
+        .where((100 + PERCENT) * reach >= enough)
         .groupBy(F.col("class_id").alias("a"), F.col("class_id_b").alias("b"), "n", "n_b")
         .agg(most.alias("most"))
-        .where((100 + PERCENT) * F.col("most") >= PERCENT * (F.col("n") + F.col("n_b")))
+        .where((100 + PERCENT) * F.col("most") >= enough)
         .select("a", "b")
     )
 
