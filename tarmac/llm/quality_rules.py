@@ -25,7 +25,8 @@ from tarmac.llm.textbytes import SPACE, Piece, StrongHasher, as_long, code_point
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
-MAX_DOCS_PER_LINE = 20  # documents of one host that may carry the same line
+MAX_DOCS_PER_LINE = 20  # documents of one host that may carry the same line, however small the host
+MAX_SHARE_PER_LINE = 0.01  # and so may this part of its documents
 MIN_LEFT_PERCENT = 20  # words that must be left without frequent lines
 
 _SYMBOLS = np.zeros(256, bool)
@@ -114,7 +115,13 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def apply_quality_rules(
-    docs: DataFrame, host_col: str = "source", max_docs_per_line: int = MAX_DOCS_PER_LINE, carry: Sequence[str] = (), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    host_col: str = "source",
+    max_docs_per_line: int = MAX_DOCS_PER_LINE,
+    max_share_per_line: float = MAX_SHARE_PER_LINE,
+    carry: Sequence[str] = (),
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per document: doc_id, text, kept_sha256, the measures, base_failed, kept, carried.
 
@@ -129,7 +136,8 @@ def apply_quality_rules(
     is a struct of the columns named in `carry`, unchanged.
 
     A line is too frequent when more than `max_docs_per_line` documents of one
-    host with different texts hold it. Null and empty texts have no words, fail
+    host with different texts hold it, and more than the part `max_share_per_line`
+    of all such documents: short ordinary lines recur on every large host. Null and empty texts have no words, fail
     and come back as an empty text. Documents without a host form one host. Rows
     without an id, and rows that repeat one, are judged one by one. An empty
     table gives an empty result.
@@ -138,10 +146,13 @@ def apply_quality_rules(
     docs = id_and_text(docs, host.alias("host"), F.struct(F.lit(1).alias("row"), *carry).alias("carried"), id_col=id_col, text_col=text_col)
     row = F.xxhash64("doc_id", "host", "text").alias("row")  # rows that share it have the same lines
     held = stored(docs.select("text", "host", F.xxhash64("text").alias("whole"), row).mapInArrow(_held, "host string, whole long, row long, line long"), "lines")
+    sizes = held.select("host", "whole").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_all"))
     frequent = (
         held.groupBy("host", "line", "whole").agg(F.lit(1).alias("one"))
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_docs"))
         .where(F.col("n_docs") > max_docs_per_line)
+        .join(sizes, "host")
+        .where(F.col("n_docs") > max_share_per_line * F.col("n_all"))
         .select("host", "line")
     )
     lost = held.join(frequent, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("lost"))

@@ -204,6 +204,15 @@ def test_components(spark):
     assert sorted(map(tuple, found)) == sorted([(n, 2) for n in (2, 5, 9, 10, 11, 12, 13, 14)] + [(7, 7), (8, 7)])
 
 
+def test_ordinary_lines_stay_on_large_hosts(spark):
+    """"introduction" stands in 1 percent of the pages, the menu in 2 percent; each is far above the limit for small hosts."""
+    body = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    first = lambda i: "introduction\n" if i % 100 == 0 else "home news contact\n" if i % 50 == 1 else ""
+    docs = spark.createDataFrame([(i, first(i) + body(i), "h") for i in range(3000)], "doc_id long, text string, source string")
+    found = by_id(apply_quality_rules(docs), "text", "kept")
+    assert found == {i: (body(i) if i % 50 == 1 else first(i) + body(i), True) for i in range(3000)}
+
+
 @pytest.mark.parametrize("operator", [exact_groups, near_duplicate_groups, drop_repeated_lines, drop_long_repeats, apply_quality_rules])
 def test_no_ids_repeated_rows_and_no_rows(spark, operator):
     schema = "doc_id long, text string, source string"
