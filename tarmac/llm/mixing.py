@@ -15,7 +15,6 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,9 +23,9 @@ from tarmac.llm.word_vectors import SIZE, index_vectors, pooled, unit
 
 TOPICS = 8
 STEPS = 1 << 20  # vectors are summed as whole numbers of 1 / STEPS, so that sums do not depend on their order
-SMALL = 200_000  # cells; so many are raked in one process, more by Spark aggregations, with the same result
 OTHER = "(other)"
 EVENNESS = 0.5  # default targets are shares to this power: 1 keeps them, 0 makes them equal
+CLOSE = 1e-4  # how far a raked share may be from its target
 KEEP = 0.5  # default token budget as a part of the input
 
 
@@ -34,8 +33,12 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, SIZE)
 
 
-def topic_centres(vectors: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
-    """Centres of spherical k-means on all unit vectors of the column x."""
+def topic_centres(vectors: DataFrame, topics: int = TOPICS, gain: float = 1e-3) -> np.ndarray:
+    """Centres of spherical k-means on all unit vectors of the column x.
+
+    Ends when a round raises the vectors' total likeness to their centres by no more
+    than the part `gain`; with 0 the centres are a fixed point.
+    """
     marked = vectors.select("x", F.xxhash64("x").alias("mark"))
     first = [r[0] for r in marked.select("mark").distinct().orderBy("mark").limit(topics).collect()]
     if not first:
@@ -56,13 +59,13 @@ def topic_centres(vectors: DataFrame, topics: int = TOPICS, rounds: int = 20) ->
 
         return vectors.select("x").mapInArrow(partial, "centre long, place long, total long").groupBy("centre", "place").agg(F.sum("total").alias("total"))
 
-    for _ in range(rounds):
-        found, moved = sums(centres).toArrow(), centres.astype(float)
-        moved[found["centre"].to_numpy(), found["place"].to_numpy()] = found["total"].to_numpy() / STEPS
-        moved = unit(moved).astype(np.float32)
-        if (moved == centres).all():
-            break
-        centres = moved
+    likeness, last = 0.0, -1.0
+    while likeness > last * (1 + gain):
+        found, last = sums(centres).toArrow(), likeness
+        at, moved = (found["centre"].to_numpy(), found["place"].to_numpy()), centres.astype(float)
+        moved[at] = found["total"].to_numpy() / STEPS
+        likeness = float(np.linalg.norm(moved[np.unique(at[0])], axis=1).sum())
+        centres = unit(moved).astype(np.float32)
     return centres
 
 
@@ -76,47 +79,24 @@ def _weighted(cells: DataFrame, margins: Mapping[str, DataFrame]) -> DataFrame:
     return cells.withColumn("weight", weight).drop(*(f"{k}_factor" for k in margins))
 
 
-def _rake_small(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int, close: float) -> DataFrame:
-    """What rake() gives, for a table that fits in memory."""
-    table = cells.toArrow().combine_chunks().sort_by([(k, "ascending") for k in targets])
-    share, weight, last, margins = table["share"].to_numpy(), np.ones(len(table)), 0.0, []
-    for k, target in targets.items():
-        aims = target.select(k, "aim").toArrow()
-        margins.append((pc.index_in(table[k], aims[k].combine_chunks()).to_numpy(), aims["aim"].to_numpy()))
-    for _ in range(rounds):
-        off = 0.0
-        for at, aim in margins:
-            now = np.bincount(at, weights=share * weight, minlength=len(aim))
-            off = max(off, float(np.abs(now - aim).max(initial=0)))
-            weight = weight * np.where(now > 0, aim / np.maximum(now, 1e-300), 0)[at]
-        if off < close or abs(off - last) < close / 1000:
-            break
-        last = off
-    return cells.sparkSession.createDataFrame(table.append_column("weight", pa.array(weight)))
-
-
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = 100, close: float = 1e-6, small: int = SMALL) -> DataFrame:
-    """`cells` with a weight, such that the sums of share * weight meet every target, as far as non-empty cells allow.
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], close: float = CLOSE) -> tuple[DataFrame, float]:
+    """`cells` with a weight such that the sums of share * weight meet every target, and the largest miss that was left.
 
     `cells` has a column `share` and one for each key of `targets`, whose tables
-    (key, aim) hold every value once. Ends early when the largest miss is below
-    `close`, or changes so little that the rounds left would not matter.
+    (key, aim) hold every value once. Ends when the largest miss of a round is below
+    `close`, or has moved by less than a tenth of it: where empty cells make the
+    targets impossible together, more rounds would not bring them closer.
     """
-    if 0 < cells.count() <= small:
-        return _rake_small(cells, targets, rounds, close)
-    margins, last = {k: t.select(k, "aim", F.lit(1.0).alias("factor")) for k, t in targets.items()}, 0.0
-    for _ in range(rounds):
-        off = 0.0
+    margins, off, last = {k: t.select(k, "aim", F.lit(1.0).alias("factor")) for k, t in targets.items()}, float("inf"), 0.0
+    while off >= close and abs(off - last) >= close / 10:
+        last, off = off, 0.0
         for k in margins:
             rest = _weighted(cells, {j: m for j, m in margins.items() if j != k}).groupBy(k).agg(F.sum(F.col("share") * F.col("weight")).alias("rest"))
             miss = Observation()
             joined = rest.join(margins[k], k).observe(miss, F.max(F.abs(F.col("factor") * F.col("rest") - F.col("aim"))).alias("most"))
             margins[k] = stored(joined.select(k, "aim", F.when(F.col("rest") > 0, F.col("aim") / F.col("rest")).otherwise(0.0).alias("factor")), "margin")
             off = max(off, miss.get["most"] or 0.0)
-        if off < close or abs(off - last) < close / 1000:
-            break
-        last = off
-    return _weighted(cells, margins)
+    return _weighted(cells, margins), off
 
 
 def calibrated(cells: DataFrame, budget: float) -> float:
@@ -148,13 +128,15 @@ def sample_mixture(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per row of `docs`: doc_id, source, lang, topic, n_tokens, weight, probability, sampled.
+    """One row per row of `docs`: doc_id, source, lang, topic, n_tokens, weight, probability, sampled, largest_miss.
 
     `targets` gives target shares by value for "source", "lang" or "topic";
     where it names none, they are the present shares to the power 0.5, which
     lifts rare values. `keep` is the token budget as a part of the input. Tokens
     are counted as runs of one kind of character. Nulls count as "(other)"; a
     target for "(other)" holds for all values that the targets do not name.
+    largest_miss, the same in every row, is the largest difference between a target
+    share and the share reached: about 0 unless the targets contradict each other.
 
     The choice depends on the id and the seed alone, so repeated ids stay or go
     together when their cell is the same. Texts without tokens add nothing to
@@ -201,7 +183,8 @@ def sample_mixture(
         aim = stored(aim, "aims")
         aims[name] = aim.withColumn("aim", F.col("aim") / F.lit(max(aim.agg(F.sum("aim")).first()[0] or 0.0, 1e-12)))
 
-    chances = stored(rake(cells, aims).select(*names, "n", F.when(F.col("n") > 0, F.col("weight")).otherwise(0.0).alias("weight")), "chances")
+    raked, miss = rake(cells, aims)
+    chances = stored(raked.select(*names, "n", F.when(F.col("n") > 0, F.col("weight")).otherwise(0.0).alias("weight")), "chances")
     chances = chances.select(*names, "weight", F.least(F.lit(1.0), F.col("weight") * calibrated(chances, keep * total)).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return rows.join(chances, names).select("doc_id", *kinds, "n_tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled"))
+    return rows.join(chances, names).select("doc_id", *kinds, "n_tokens", "weight", "probability", (draw < F.col("probability")).alias("sampled"), F.lit(miss).alias("largest_miss"))

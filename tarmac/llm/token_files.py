@@ -20,6 +20,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import pairwise
 
@@ -34,7 +35,7 @@ from tarmac.llm.tables import id_and_text
 
 BYTE_FILE = "byte_bpe_50k.json"
 END_ID = 2
-RECORDS_PER_FILE = 20_000
+FILE_BYTES = 256 << 20  # a file ends with the record that reaches this size
 NO_ID = -(2**63)
 _HEAD, _CHECK, _LEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qB")
 _CACHED_BYTES, _ENTRY_BYTES = 200_000_000, 200
@@ -152,11 +153,26 @@ def _as_text(records: list[bytes]) -> pa.Array:
     return pa.StringArray.from_buffers(len(binary), binary.buffers()[1], binary.buffers()[2])
 
 
+@contextmanager
+def _rows_in_order(spark: SparkSession) -> Iterator[None]:
+    """Lets a task write several folders without sorting its rows by folder first, which would mix up their order."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 10_000)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_token_files(
-    docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text", file_bytes: int = FILE_BYTES
 ) -> None:
     """Write `folder`/records and `folder`/index, both new.
 
+    A file ends with the record that brings it to `file_bytes`, so only a single
+    record can make it much larger.
+
     Every row of `docs` becomes one record of its ids and `end_id`, in ascending
     order of document ids over all files. `vocabulary` is the file's path on
     every machine; the default is byte_bpe_50k.json in the folder named by
@@ -167,16 +183,20 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_FILE))
-        end = end_id.to_bytes(encoder.width, "little")
+        end, written = end_id.to_bytes(encoder.width, "little"), 0
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 ids = encoder.encode_batch([t or "" for t in part.column(1).to_pylist()])
                 records = [framed(payload_of(n, i + end, encoder.width)) for n, i in zip(part.column(0).to_pylist(), ids, strict=True)]
-                yield pa.RecordBatch.from_arrays([_as_text(records)], ["value"])
+                ends = written + np.cumsum([len(r) + 1 for r in records])
+                files = np.array([written, *ends[:-1]]) // file_bytes
+                written = int(ends[-1])
+                yield pa.RecordBatch.from_arrays([_as_text(records), pa.array(files)], ["value", "file"])
 
     ordered = id_and_text(docs, id_col=id_col, text_col=text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, "value string").write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(f"{folder}/records")
+    with _rows_in_order(spark):
+        ordered.mapInArrow(run, "value string, file long").write.partitionBy("file").text(f"{folder}/records")
     _indexed(spark, folder).write.parquet(f"{folder}/index")
 
 
@@ -208,7 +228,8 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     ids_crc32 is the unsigned CRC-32 of the ids as little-endian unsigned 32-bit integers.
     """
     index = spark.read.parquet(f"{folder}/index")
-    files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"), F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)), "file")).alias("first"))
+    doc_id = F.coalesce("doc_id", F.lit(NO_ID))
+    files = index.groupBy("file").agg(F.sum("n_tokens").alias("tokens"), F.struct(F.min(doc_id), F.max(doc_id), "file").alias("first"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     starts = files.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("file_start"))
     return index.join(starts, "file").select(

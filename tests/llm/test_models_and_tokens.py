@@ -79,13 +79,16 @@ def test_byte_level_decoding_in_small_steps(texts):
         assert "".join(decoder.feed([i]) for i in ids) + decoder.end() == text
 
 
-def test_token_files_round_trip(spark, texts, tmp_path):
+@pytest.mark.parametrize("file_bytes", [token_files.FILE_BYTES, 3000])
+def test_token_files_round_trip(spark, texts, tmp_path, file_bytes):
     tokenizer = library(token_files.BYTE_FILE)
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(7)
-    token_files.write_token_files(docs, str(tmp_path / "tokens"))
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), file_bytes=file_bytes)
     starts = np.cumsum([0, *map(len, ids)])
-    for row in token_files.read_token_index(spark, str(tmp_path / "tokens")).collect():
+    index = token_files.read_token_index(spark, str(tmp_path / "tokens"))
+    assert all(r.most < file_bytes for r in index.groupBy("file").agg(F.max("offset").alias("most")).collect())
+    for row in index.collect():
         i = row.doc_id // 3
         crc = zlib.crc32(np.array(ids[i], np.uint32).tobytes())
         assert (row.start, row.n_tokens, row.ids_crc32) == (starts[i], len(ids[i]), crc)
@@ -159,20 +162,29 @@ def test_quality_on_held_out_texts(spark):
     assert quality_model.score(docs, quality_model.train(docs.where("false"))).first().score == pytest.approx(0.5)
 
 
-@pytest.mark.parametrize("small", [0, mixing.SMALL])
-def test_raking_meets_all_margins(spark, small):
+def test_raking_meets_all_margins(spark):
     cells = np.random.default_rng(1).random((5, 4, 3)) + 0.01
     cells /= cells.sum()
     targets = [np.array([0.1, 0.2, 0.3, 0.3, 0.1]), np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.2, 0.3, 0.5])]
     table = spark.createDataFrame([(*map(int, at), float(x)) for at, x in np.ndenumerate(cells)], "a long, b long, c long, share double")
     aims = {k: spark.createDataFrame([(i, float(x)) for i, x in enumerate(t)], f"{k} long, aim double") for k, t in zip("abc", targets, strict=True)}
     raked = np.zeros(cells.shape)
-    for r in mixing.rake(table, aims, small=small).collect():
+    found, miss = mixing.rake(table, aims, close=1e-6)
+    assert miss < 1e-6
+    for r in found.collect():
         raked[r.a, r.b, r.c] = r.share * r.weight
     for axis, target in enumerate(targets):
         assert np.allclose(raked.sum(axis=tuple({0, 1, 2} - {axis})), target, atol=1e-5)
 
 
+def test_contradicting_targets_end_with_their_miss(spark):
+    """Only a-x and b-y hold documents, so a and x cannot have different shares."""
+    cells = spark.createDataFrame([("a", "x", 0.5), ("b", "y", 0.5)], "k string, l string, share double")
+    aims = {"k": spark.createDataFrame([("a", 0.5), ("b", 0.5)], "k string, aim double"), "l": spark.createDataFrame([("x", 0.8), ("y", 0.2)], "l string, aim double")}
+    found, miss = mixing.rake(cells, aims)
+    assert miss == pytest.approx(0.3) and {r.k: r.share * r.weight for r in found.collect()} == pytest.approx({"a": 0.8, "b": 0.2})
+
+
 def test_rare_sources_have_marginals_of_their_own(spark):
     """One large source and a tail of small ones, all far below one percent: each is lifted by its own share."""
     sizes = {"hot": 6000, **{f"tail{k}": 1 + 7 * (k % 3) for k in range(30)}}
@@ -187,7 +199,7 @@ def test_rare_sources_have_marginals_of_their_own(spark):
 def test_topics_are_fitted_on_all_vectors(spark):
     """The centres are a fixed point of k-means over every row of a table larger than any sample."""
     x = mixing.unit(np.random.default_rng(4).normal(size=(12_000, mixing.SIZE)) + 3 * np.eye(mixing.SIZE)[np.arange(12_000) % 2]).astype(np.float32)
-    centres = mixing.topic_centres(spark.createDataFrame([(r.tolist(),) for r in x], "x array<float>"), topics=2, rounds=100)
+    centres = mixing.topic_centres(spark.createDataFrame([(r.tolist(),) for r in x], "x array<float>"), topics=2, gain=0)
     nearest = (x @ centres.T).argmax(1)
     assert np.allclose(centres, mixing.unit(np.stack([x[nearest == k].sum(0) for k in range(2)])), atol=1e-5)
 
