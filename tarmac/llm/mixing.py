@@ -26,6 +26,8 @@ STEPS = 1 << 20  # vectors are summed as whole numbers of 1 / STEPS, so that sum
 OTHER = "(other)"
 EVENNESS = 0.5  # default targets are shares to this power: 1 keeps them, 0 makes them equal
 CLOSE = 1e-4  # how far a raked share may be from its target
+STRIDE = 1.5  # over-relaxation of raking: corrections to this power settle in a quarter of the rounds
+PATIENCE = 5  # rounds without a better result after which targets count as contradictory
 KEEP = 0.5  # default token budget as a part of the input
 
 
@@ -84,18 +86,23 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], close: float = CLOS
 
     `cells` has a column `share` and one for each key of `targets`, whose tables
     (key, aim) hold every value once. Ends when the largest miss of a round is below
-    `close`, or has moved by less than a tenth of it: where empty cells make the
-    targets impossible together, more rounds would not bring them closer.
+    `close`, or has not fallen for some rounds: where empty cells make the targets
+    impossible together, more rounds would not bring them closer.
     """
-    margins, off, last = {k: t.select(k, "aim", F.lit(1.0).alias("factor")) for k, t in targets.items()}, float("inf"), 0.0
-    while off >= close and abs(off - last) >= close / 10:
-        last, off = off, 0.0
-        for k in margins:
-            rest = _weighted(cells, {j: m for j, m in margins.items() if j != k}).groupBy(k).agg(F.sum(F.col("share") * F.col("weight")).alias("rest"))
-            miss = Observation()
-            joined = rest.join(margins[k], k).observe(miss, F.max(F.abs(F.col("factor") * F.col("rest") - F.col("aim"))).alias("most"))
-            margins[k] = stored(joined.select(k, "aim", F.when(F.col("rest") > 0, F.col("aim") / F.col("rest")).otherwise(0.0).alias("factor")), "margin")
-            off = max(off, miss.get["most"] or 0.0)
+    margins, off = {k: t.select(k, "aim", F.lit(1.0).alias("factor")) for k, t in targets.items()}, float("inf")
+    for stride in (STRIDE, 1.0):  # long strides do not settle when targets contradict each other, plain ones do
+        best, idle = float("inf"), 0
+        while off >= close and idle < PATIENCE:
+            off = 0.0
+            for k in margins:
+                rest = _weighted(cells, {j: m for j, m in margins.items() if j != k}).groupBy(k).agg(F.sum(F.col("share") * F.col("weight")).alias("rest"))
+                miss, now = Observation(), F.col("factor") * F.col("rest")
+                joined = rest.join(margins[k], k).observe(miss, F.max(F.abs(now - F.col("aim"))).alias("most"))
+                better = F.when(now > 0, F.col("factor") * F.pow(F.col("aim") / now, F.lit(stride))).otherwise(0.0)
+                margins[k] = stored(joined.select(k, "aim", better.alias("factor")), "margin")
+                off = max(off, miss.get["most"] or 0.0)
+            idle = 0 if off < 0.99 * best else idle + 1
+            best = min(best, off)
     return _weighted(cells, margins), off
 
 
