@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions.dates import crawl_time
-from tarmac.functions.html_tree import parse_html, text_of
+from tarmac.functions.html_tree import few_pages, parse_html, text_of
 from tarmac.functions.text import absolute_link, split_airport_codes
 from tarmac.schemas import DEFAULT_BASE_URL
 
@@ -125,7 +125,7 @@ def parse_listing_pages(pages: DataFrame, keep_html: bool = False) -> DataFrame:
     schema = T.StructType(out_fields)
 
     def run(batches):
-        for b in batches:
+        for b in few_pages(batches):
             flags, rows = [], []
             for h in b.column("html").to_pylist():
                 e, r = read_listing_page(h)
