@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.functions.html_tree import Element, parse_html, text_of
+from tarmac.functions.html_tree import Element, few_pages, parse_html, text_of
 from tarmac.functions.text import split_time_zone, strip
 from tarmac.schemas import DETAIL_FIELDS
 
@@ -127,7 +127,7 @@ def parse_detail_pages(pages: DataFrame, with_layout: bool = False) -> DataFrame
     )
 
     def run(batches):
-        for b in batches:
+        for b in few_pages(batches):
             parsed = [read_detail_page(h, with_layout) for h in b.column("html").to_pylist()]
             arrays = [b.column("link"), b.column("fetched_at")]
             for name, _, at in fields:

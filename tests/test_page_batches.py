@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 
+from tarmac.operators.details import parse_detail_pages
 from tarmac.operators.listing import parse_listing_pages
 
 # Pages made up for the test.
@@ -26,3 +27,10 @@ def test_listing_pages_are_read_a_few_at_a_time():
     assert max(b.num_rows for b in out) < N / 4
     assert [h for b in out for h in b.column("html").to_pylist()] == html
     assert [k for b in out for k in b.column("page_offset").to_pylist()] == list(range(N))
+
+
+def test_detail_pages_are_read_a_few_at_a_time():
+    page = {"link": [f"/flight/{k}" for k in range(N)], "fetched_at": [TIME] * N, "html": [f"<div>{'Gate' * (k % 2)}</div>" for k in range(N)]}
+    out = reading_task(parse_detail_pages, page)
+    assert max(b.num_rows for b in out) < N / 4
+    assert [g for b in out for g in b.column("gate_exist").to_pylist()] == [k % 2 for k in range(N)]
