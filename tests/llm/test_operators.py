@@ -5,18 +5,19 @@ All texts here are made up for the tests.
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tarmac.llm import long_repeats
+from tarmac.llm import long_repeats, near_dedup
 from tarmac.llm.components import connected_components
 from tarmac.llm.exact_dedup import exact_groups, merge_sorted
 from tarmac.llm.line_dedup import drop_repeated_lines
 from tarmac.llm.long_repeats import drop_long_repeats
 from tarmac.llm.near_dedup import near_duplicate_groups
 from tarmac.llm.quality_rules import apply_quality_rules
-from tarmac.llm.textbytes import pieces
+from tarmac.llm.textbytes import as_long, pieces
 from tests.llm import plain
 
 
@@ -101,6 +102,18 @@ def test_near_duplicates_among_documents_of_one_template(spark):
     assert by_id(found, "n_shingles", "component_id", "kept") == plain.near_groups(rows)
 
 
+def test_dissimilar_sets_part_though_their_first_shingles_are_the_same(spark):
+    """Sets 1, 2 and 3 share 100 shingles. Only 3 is like 1; what 2 has beside them is frequent, so it comes last in the order."""
+    rng = np.random.default_rng(5)
+    common, x, y = np.split(rng.integers(0, 2**64, 160, dtype=np.uint64), [100, 130])
+    own = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    sets = {1: [common, x], 2: [common, y], 3: [common, x[:25], own(5)]} | {k: [x, y, own(1000)] for k in range(4, 12)}
+    rows = [(k, as_long(v).tolist(), near_dedup.parities(v).tolist()) for k, v in ((k, np.concatenate(v)) for k, v in sets.items())]
+    classes = spark.createDataFrame([(k, k, True) for k in sets], "class_id long, component long, outside boolean")
+    found = near_dedup._between_components(classes, spark.createDataFrame(rows, "class_id long, shingles array<long>, parity array<long>"))
+    assert {frozenset(r) for r in found.collect()} == {frozenset((1, 3))}
+
+
 def test_near_duplicates_through_a_chain(spark):
     """Links count through others: neighbours in the chain are similar, its ends are not."""
     words = [f"w{k}" for k in range(300)]
