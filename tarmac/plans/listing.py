@@ -13,7 +13,7 @@ from tarmac.operators.accumulate import merge_into_slices
 from tarmac.operators.dedup import keep_first
 from tarmac.plans.common import output_store
 from tarmac.schemas import CARRIERS, DEFAULT_BASE_URL, SIGHTING_FIELDS, SLICE_COLUMNS, carrier_rank
-from tarmac.session import new_work_dir
+from tarmac.session import new_work_dir, small_batches
 from tarmac.sources.slices import days_of, publish_leftovers, read_slices, rewrite_slices, slice_counts, slices_complete, write_slices
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import read_table
@@ -30,7 +30,8 @@ def extract_sightings(store: TableStore, pages: DataFrame, base_url: str = DEFAU
 
     The pages are parsed once: all extracted rows are written, then split.
     """
-    rows = store.replace("listing_rows", L.listing_rows(L.cut_at_first_empty(L.parse_listing_pages(pages)), base_url))
+    with small_batches(store.spark):
+        rows = store.replace("listing_rows", L.listing_rows(L.cut_at_first_empty(L.parse_listing_pages(pages)), base_url))
     store.replace("listing_rejects", rows.filter(~F.col("has_link")).drop("has_link"))
     return rows.filter(F.col("has_link")).select(*L.LISTING_ROW_COLUMNS)
 

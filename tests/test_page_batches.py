@@ -4,9 +4,13 @@ import datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from tarmac.operators import listing
 from tarmac.operators.details import parse_detail_pages
 from tarmac.operators.listing import parse_listing_pages
+from tarmac.plans.listing import extract_sightings
+from tarmac.sources.store import TableStore
 
 # Pages made up for the test.
 N = 100
@@ -34,3 +38,31 @@ def test_detail_pages_are_read_a_few_at_a_time():
     out = reading_task(parse_detail_pages, page)
     assert max(b.num_rows for b in out) < N / 4
     assert [g for b in out for g in b.column("gate_exist").to_pylist()] == [k % 2 for k in range(N)]
+
+
+def small_batches_only(module):
+    """The module's page reader, failing where Spark hands it more than 4 MB at once."""
+    few_pages = module.few_pages
+
+    def checked(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise ValueError(f"{batch.nbytes} bytes at once")
+            yield from few_pages(iter([batch]))
+
+    return checked
+
+
+def long_listing_pages(spark):
+    """600 pages of 20 kB in one partition, each with one row that has no link."""
+    page = F.concat(F.lit("<table class='prettyTable fullWidth'><tr></tr><tr></tr><tr><td></td></tr></table>"), F.repeat(F.lit(" "), 20_000))
+    return spark.range(0, 600, 1, 1).select(
+        F.lit("EVA").alias("corp"), F.lit(TIME).cast("timestamp_ntz").alias("query_date"), F.col("id").cast("int").alias("page_offset"), page.alias("html")
+    )
+
+
+def test_stored_listing_pages_come_in_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "few_pages", small_batches_only(listing))
+    store = TableStore(spark, str(tmp_path))
+    assert extract_sightings(store, long_listing_pages(spark)).count() == 0
+    assert store.read("listing_rejects").count() == 600
