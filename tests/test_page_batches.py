@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tarmac.operators import listing
 from tarmac.operators.details import parse_detail_pages
 from tarmac.operators.listing import parse_listing_pages
-from tarmac.plans.listing import extract_sightings
+from tarmac.plans.listing import accumulate_listings, extract_sightings
+from tarmac.schemas import POLL_ROW_SCHEMA
 from tarmac.sources.store import TableStore
 
 # Pages made up for the test.
@@ -66,3 +67,12 @@ def test_stored_listing_pages_come_in_small_batches(spark, tmp_path, monkeypatch
     store = TableStore(spark, str(tmp_path))
     assert extract_sightings(store, long_listing_pages(spark)).count() == 0
     assert store.read("listing_rejects").count() == 600
+
+
+def test_accumulated_listing_pages_come_in_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "few_pages", small_batches_only(listing))
+    store = TableStore(spark, str(tmp_path))
+    poll = {"corp": "EVA", "dt": TIME.date(), "query_date": TIME, "link": "/flight/1", "page_offset": 0, "row_pos": 0}
+    polls = spark.createDataFrame([tuple(poll.get(c) for c in POLL_ROW_SCHEMA.names)], POLL_ROW_SCHEMA)
+    assert accumulate_listings(spark, f"{tmp_path}/slices", polls, long_listing_pages(spark), store).count() == 1
+    assert store.read("listing_rejects").count() == 600
