@@ -11,6 +11,7 @@ from tarmac.operators import details as X
 from tarmac.operators.dedup import any_row_per_key, keep_first
 from tarmac.plans.common import as_date, days_after_last_dt, output_store
 from tarmac.schemas import CARRIERS, DETAIL_COLUMNS, sighting_order
+from tarmac.session import small_batches
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import read_table
 
@@ -47,9 +48,10 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 def detail_pages_ready(spark: SparkSession, root: str) -> DataFrame:
     """Each stored page with its ready flag; pages not ready go to rejects."""
     store = output_store(spark, root, "detail_ready")
-    flags = store.replace(
-        "detail_page_flags", X.parse_detail_pages(store.read("detail_pages")).select("link", "fetched_at", "ready")
-    )
+    with small_batches(spark):
+        flags = store.replace(
+            "detail_page_flags", X.parse_detail_pages(store.read("detail_pages")).select("link", "fetched_at", "ready")
+        )
     store.replace("detail_rejects", flags.filter(~F.col("ready")))
     return flags
 
@@ -103,7 +105,8 @@ def merge_details(
     todo = due.join(stored.select("link").distinct(), "link", "left_anti")
     pages = store.read("detail_pages").join(todo.select("link"), "link", "left_semi")
     # Parsed once and written, so rejects and extraction share one parse.
-    parsed = store.replace("detail_pages_parsed", X.parse_detail_pages(pages))
+    with small_batches(store.spark):
+        parsed = store.replace("detail_pages_parsed", X.parse_detail_pages(pages))
     store.replace("detail_rejects", parsed.filter(~F.col("ready")).select("link", "fetched_at"))
     ready = parsed.filter(F.col("ready"))
     earliest = keep_first(ready, ["link"], [F.col("fetched_at").asc()])
@@ -128,7 +131,8 @@ def recover_unlisted(store: TableStore, carriers=CARRIERS) -> DataFrame:
     known = store.read("poll_rows").select("link").unionByName(stored.select("link")).distinct()
     # Only links meet here; the pages themselves then join a short list.
     missing = pages.select("link").distinct().join(known, "link", "left_anti")
-    parsed = store.replace("unlisted_pages_parsed", X.parse_detail_pages(pages.join(missing, "link", "left_semi")))
+    with small_batches(store.spark):
+        parsed = store.replace("unlisted_pages_parsed", X.parse_detail_pages(pages.join(missing, "link", "left_semi")))
     earliest = keep_first(parsed.where("ready"), ["link"], [F.col("fetched_at").asc()])
     carrier = F.coalesce(*[F.when(F.col("flight_no").startswith(c), c) for c in carriers])
     flights = X.detail_rows(earliest).withColumns({"dt": parse_chinese_date("departure_date"), "corp": carrier})

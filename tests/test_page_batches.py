@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tarmac.operators import listing
+from tarmac.operators import details, listing
 from tarmac.operators.details import parse_detail_pages
 from tarmac.operators.listing import parse_listing_pages
+from tarmac.plans.details import merge_details
 from tarmac.plans.listing import accumulate_listings, extract_sightings
-from tarmac.schemas import POLL_ROW_SCHEMA
+from tarmac.schemas import DETAIL_COLUMNS, POLL_ROW_SCHEMA
 from tarmac.sources.store import TableStore
 
 # Pages made up for the test.
@@ -76,3 +77,14 @@ def test_accumulated_listing_pages_come_in_small_batches(spark, tmp_path, monkey
     polls = spark.createDataFrame([tuple(poll.get(c) for c in POLL_ROW_SCHEMA.names)], POLL_ROW_SCHEMA)
     assert accumulate_listings(spark, f"{tmp_path}/slices", polls, long_listing_pages(spark), store).count() == 1
     assert store.read("listing_rejects").count() == 600
+
+
+def test_merged_detail_pages_come_in_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(details, "few_pages", small_batches_only(details))
+    store = TableStore(spark, str(tmp_path))
+    links = spark.range(0, 600, 1, 1).select(F.concat(F.lit("/flight/"), "id").alias("link"), F.lit(TIME).cast("timestamp_ntz").alias("fetched_at"))
+    store.replace("detail_pages", links.withColumn("html", F.repeat(F.lit(" "), 20_000)))
+    store.replace("flight_details", spark.createDataFrame([], ", ".join(f"{c} {'date' if c == 'dt' else 'string'}" for c in DETAIL_COLUMNS)))
+    polls = links.select("link", F.lit(TIME).cast("date").alias("dt"), F.lit("EVA").alias("corp"), F.col("fetched_at").alias("query_date"), F.lit(0).alias("page_offset"), F.lit(0).alias("row_pos"))
+    assert merge_details(store, polls=polls).count() == 0
+    assert store.read("detail_rejects").count() == 600
